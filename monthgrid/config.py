@@ -56,3 +56,35 @@ def tune_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Operators that run Python on executors (the workbook decoder, sketches)
+    need the package there.  A cluster normally installs it; otherwise it is
+    zipped into the shared work folder and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "py") + ".zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("install monthgrid on the executors; the work folder is not a local path")
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(local)
+    _SHIPPED.add(app)

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from monthgrid.plans import archive, dashboard
+from monthgrid.plans import archive, dashboard, uploads
 from tests.frames import assert_same_rows, assert_sorted_by, duck_query, spark_rows
 
-ORDERED = {"indicator_time_series": ["period", "site_id", "source"], "available_years": ["year"]}
+ORDERED = {
+    "indicator_time_series": ["period", "site_id", "source"],
+    "available_years": ["year"],
+    "discover_sources": ["source"],
+}
 
 
 def registry() -> list[tuple[str, object, str]]:
     out = []
-    for module in (archive, dashboard):
+    for module in (archive, dashboard, uploads):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 fn = getattr(module, name[:-4].lower(), None)
