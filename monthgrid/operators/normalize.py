@@ -113,35 +113,42 @@ def classify_rows(
     )
     if not keep_skipped:
         rows = rows.where(~F.col("_base").isin("blank", "title", "section"))
-    rows = rows.withColumn("_block", F.floor(F.col("row_idx") / F.lit(block_rows)).cast("long"))
-
-    # One shuffle by (file, block): dedup and the ordered scan both reuse it.
-    part = [F.col(k) for k in keys] + [F.col("_block")]
-    rows = rows.repartition(*part).dropDuplicates(keys + ["_block", "row_idx"])
-
-    # Context marker: a parent sets it, any other kept label clears it (''),
+    # Context marker, as a small code: a parent sets it (its 1-based position
+    # in the layout's parent list), any other kept label clears it (0),
     # children and skipped rows leave it unchanged (NULL).
-    rows = rows.withColumn(
-        "_marker",
-        F.when(F.col("_base") == "parent", F.col("clean_label")).when(F.col("_base") == "other", F.lit("")),
-    )
-    in_block = (
-        Window.partitionBy(*part).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parents = list(layout.parents)
+    radix = len(parents) + 1
+    parent_code = F.array_position(F.array(*[F.lit(p) for p in parents]), F.col("clean_label")).cast("long") \
+        if parents else F.lit(None).cast("long")
+    rows = rows.withColumn("_block", F.floor(F.col("row_idx") / F.lit(block_rows)).cast("long")).withColumn(
+        "_marker", F.when(F.col("_base") == "parent", parent_code).when(F.col("_base") == "other", F.lit(0).cast("long"))
     )
-    rows = rows.withColumn("_local", F.last("_marker", ignorenulls=True).over(in_block))
+    part = [F.col(k) for k in keys] + [F.col("_block")]
 
-    # The last marker of every block, carried into the blocks after it.
-    blocks = rows.groupBy(*part).agg(
-        F.max(F.when(F.col("_marker").isNotNull(), F.struct("row_idx", "_marker")))["_marker"].alias("_last")
+    # The last marker of every block is an associative maximum that exact
+    # repeats cannot change, so it is aggregated map-side straight from the
+    # scan, packed with its row position into one long: only one row per block
+    # and task is shuffled.  A small window then carries it into later blocks.
+    packed = F.col("row_idx").cast("long") * F.lit(radix) + F.col("_marker")
+    blocks = rows.groupBy(*part).agg(F.max(packed).alias("_packed")).select(
+        *keys, "_block", (F.col("_packed") % F.lit(radix)).alias("_last")
     )
     before = (
         Window.partitionBy(*[F.col(k) for k in keys]).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     blocks = blocks.select(*keys, "_block", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+
+    # One shuffle of the rows by (file, block): dedup and the ordered scan both reuse it.
+    rows = rows.repartition(*part).dropDuplicates(keys + ["_block", "row_idx"])
+    in_block = (
+        Window.partitionBy(*part).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    rows = rows.withColumn("_local", F.last("_marker", ignorenulls=True).over(in_block))
     rows = rows.join(blocks, keys + ["_block"], "left")
 
-    parent = F.coalesce(F.col("_local"), F.col("_carry"))
-    has_parent = parent.isNotNull() & (parent != "")
+    code = F.coalesce(F.col("_local"), F.col("_carry"))
+    has_parent = code.isNotNull() & (code > 0)
+    parent = F.element_at(F.array(*[F.lit(p) for p in parents]), code.cast("int")) if parents else F.lit(None)
     is_child = F.col("_base") == "child"
     rows = rows.withColumn(
         "resolved_label",
