@@ -229,3 +229,13 @@ def observations(recognised: DataFrame, catalog: DataFrame) -> DataFrame:
     obs = unpivot_months(recognised.select("site_id", "source", "year", "indicator", "cells"))
     obs = with_period(coerce_values(obs))
     return attach_catalog(obs, catalog).select(*OBS_COLUMNS)
+
+
+def union_periods(*frames: DataFrame) -> DataFrame:
+    """Stack per-file or per-period observation tables by column name, keeping duplicates."""
+    if not frames:
+        raise ValueError("nothing to stack")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
