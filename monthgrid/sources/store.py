@@ -10,7 +10,9 @@ visible only when its ready marker is written, after the data commit.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import os
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -20,8 +22,22 @@ from pyspark.sql import DataFrame, SparkSession
 from monthgrid.config import work_dir
 
 
+@functools.cache
+def code_fingerprint() -> str:
+    """Digest of this package's source, so stored results follow code changes."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as f:
+                    h.update(name.encode())
+                    h.update(f.read())
+    return h.hexdigest()
+
+
 def input_digest(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Digest of every file under ``paths``: name, size and modification time.
+    """Digest of the code and of every file under ``paths``: name, size and modification time.
 
     Only file metadata is listed (the binary file source prunes the content).
     """
@@ -33,7 +49,7 @@ def input_digest(spark: SparkSession, paths: Sequence[str]) -> str:
         .orderBy("path")
         .collect()
     )
-    h = hashlib.sha1()
+    h = hashlib.sha1(code_fingerprint().encode())
     for p in paths:
         h.update(p.encode())
     for r in meta:

@@ -9,8 +9,10 @@ A deployment folder holds one Parquet table per name: the decoded archive grid
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-from monthgrid.config import bounded_broadcast
+from monthgrid.config import bounded_broadcast, tune_session
 
 CONFIG_TABLES = ("aliases", "catalog", "layout_rules", "funnel_stages", "month_marks")
 
@@ -19,9 +21,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def as_instants(df: DataFrame) -> DataFrame:
+    """Read time-zone-less timestamps as UTC instants (the tables record UTC times).
+
+    Sessions run in UTC (``tune_session``), so the cast keeps the wall-clock value.
+    """
+    cols = [
+        F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, TimestampNTZType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Lazily scan one table; filters and projections push into the Parquet scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    tune_session(spark)
+    return as_instants(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_config(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
