@@ -125,7 +125,9 @@ def forecast_next_year(obs: DataFrame, keys: Sequence[str] = ("area",)) -> DataF
     )
     nxt = F.col("_last") + 1
     total = F.when(F.col("n_years") >= 2, F.col("_icpt") + F.col("_slope") * nxt).otherwise(F.col("_last_total"))
-    fit = fit.withColumn("year", nxt.cast("int")).withColumn("forecast_total", F.greatest(total, F.lit(0.0)))
+    fit = fit.withColumn("year", nxt.cast("int")).withColumn(
+        "forecast_total", F.when(total.isNotNull(), F.greatest(total, F.lit(0.0)))
+    )
     spine = fit.select(*keys, "year", "n_years", "forecast_total",
                        F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
     out = spine.join(shares, keys + ["month"], "left")

@@ -242,7 +242,8 @@ def _duck_above(w: str) -> str:
 
 
 def _duck_r(sxy: str, sxx: str, syy: str) -> str:
-    return f"least(greatest({sxy} / nullif(sqrt({sxx} * {syy}), 0), -1), 1)"
+    r = f"{sxy} / nullif(sqrt({sxx} * {syy}), 0)"
+    return f"CASE WHEN {r} IS NOT NULL THEN least(greatest({r}, -1), 1) END"
 
 
 KPI_SCORECARD_SQL = over_observations("""
