@@ -71,8 +71,15 @@ def observation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consolidate_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The long monthly observation table of all registered archive files."""
-    return observation_table(spark, tables_dir)
+    """The long monthly observation table of all registered archive files.
+
+    Also stores, next to it, the registered files that load nothing ('missing'
+    or 'empty'; see ``archive_load_errors``).
+    """
+    obs = observation_table(spark, tables_dir)
+    inputs = _inputs(tables_dir, "sheet_rows", "manifest", "aliases", "layout_rules")
+    stored_table(spark, "archive_load_errors", inputs, lambda: archive_load_errors(spark, tables_dir))
+    return obs
 
 
 def archive_load_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
