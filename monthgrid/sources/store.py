@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthgrid.config import work_dir
 
@@ -39,21 +40,23 @@ def code_fingerprint() -> str:
 def input_digest(spark: SparkSession, paths: Sequence[str]) -> str:
     """Digest of the code and of every file under ``paths``: name, size and modification time.
 
-    Only file metadata is listed (the binary file source prunes the content).
+    Only file metadata is read (the binary file source prunes the content),
+    and it is reduced on the executors to an order-independent fingerprint
+    (count, XOR and sum of per-file hashes), so a table of millions of files
+    never passes through the driver as a list.
     """
     meta = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(list(paths))
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
+        .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+        .agg(F.count("*").alias("n"), F.bit_xor("h").alias("x"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s"))
+        .first()
     )
     h = hashlib.sha1(code_fingerprint().encode())
     for p in paths:
         h.update(p.encode())
-    for r in meta:
-        h.update(f"{r['path']}|{r['length']}|{r['modificationTime']}".encode())
+    h.update(f"{meta['n']}|{meta['x']}|{meta['s']}".encode())
     return h.hexdigest()
 
 

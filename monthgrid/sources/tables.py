@@ -39,11 +39,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return as_instants(spark.read.parquet(table_path(tables_dir, name)))
 
 
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_config(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan a fixed configuration table and mark it for broadcast after a size check."""
+    """Scan a fixed configuration table and mark it for broadcast after a size check.
+
+    The size check runs once per application and table path.
+    """
     if name not in CONFIG_TABLES:
         raise ValueError(f"{name} is not a configuration table")
-    return bounded_broadcast(read_table(spark, tables_dir, name))
+    df = read_table(spark, tables_dir, name)
+    key = (spark.sparkContext.applicationId, table_path(tables_dir, name))
+    if key in _CHECKED:
+        return F.broadcast(df)
+    out = bounded_broadcast(df)
+    _CHECKED.add(key)
+    return out
 
 
 class Tables:
