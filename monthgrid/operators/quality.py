@@ -120,18 +120,44 @@ def last_reported_period(obs: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+#: Version markers at the end of a file name: "_v<N>" and "versão final" (the last one).
+VERSION_NUMBER = r"[ _]v([0-9]+)$"
+FINAL_VERSION = r"[ _]versão[ _]final$"
+FINAL_RANK = 1_000_000
+
+
+def version_family(source: Column) -> tuple[Column, Column]:
+    """(family, rank) of a file: its lower-cased stem without the version marker, and the version order."""
+    stem = F.lower(F.regexp_replace(base_name(source), r"(?i)\.xlsx$", ""))
+    family = F.regexp_replace(F.regexp_replace(stem, FINAL_VERSION, ""), VERSION_NUMBER, "")
+    family = F.concat(F.regexp_extract(source, r"^(.*)/[^/]*$", 1), F.lit("/"), F.regexp_replace(family, " ", "_"))
+    rank = (
+        F.when(stem.rlike(FINAL_VERSION), F.lit(FINAL_RANK))
+        .when(stem.rlike(VERSION_NUMBER), F.regexp_extract(stem, VERSION_NUMBER, 1).cast("int"))
+        .otherwise(F.lit(0))
+    )
+    return family, rank
+
+
 def version_changes(cells: DataFrame) -> DataFrame:
-    """Cell-level changes between consecutive versions of one site-year file.
-
-    ``cells`` holds ``site_id``, ``folder`` (the versions' common folder),
-    ``source``, ``indicator``, ``month`` and ``value``, one row per recognised
-    cell (repeated labels within a file averaged first).  Versions are ordered
-    by file name; each cell is compared with the same cell of the previous
-    version only, so the work stays linear in the number of versions.
-    Emits rows where the value appears, disappears or changes.
+    """Cell-level changes between consecutive versions of one document.
+
+    ``cells`` holds ``site_id``, ``source``, ``indicator``, ``month`` and
+    ``value``, one row per recognised cell.  Versions of a document are the
+    files of one folder whose names differ only in the version marker
+    (``_v1``, ``_v2``, ..., ``versão final``); yearly reports and merged copies
+    are not versions.  Each cell is compared with the same cell in the latest
+    earlier version that has it (repeated labels within a file averaged
+    first), so the work
+    stays linear in the number of versions.  Emits cells that are filled,
+    cleared or changed from one version to the next.
     """
-    per_cell = cells.groupBy("site_id", "folder", "source", "indicator", "month").agg(F.avg("value").alias("value"))
-    w = Window.partitionBy("site_id", "folder", "indicator", "month").orderBy("source")
+    family, rank = version_family(F.col("source"))
+    versions = cells.where(audited_name(F.col("source"))).withColumn("family", family).withColumn("version", rank)
+    per_cell = versions.groupBy("site_id", "family", "version", "source", "indicator", "month").agg(
+        F.avg("value").alias("value")
+    )
+    w = Window.partitionBy("site_id", "family", "indicator", "month").orderBy("version", "source")
     prev = per_cell.select(
         "*", F.lag("source").over(w).alias("previous_source"), F.lag("value").over(w).alias("previous_value")
     ).where(F.col("previous_source").isNotNull())
@@ -141,5 +167,5 @@ def version_changes(cells: DataFrame) -> DataFrame:
         .when(F.col("previous_value") != F.col("value"), "changed")
     )
     return prev.withColumn("change", change).where(F.col("change").isNotNull()).select(
-        "site_id", "folder", "indicator", "month", "previous_source", "source", "previous_value", "value", "change"
+        "site_id", "family", "indicator", "month", "previous_source", "source", "previous_value", "value", "change"
     )

@@ -171,16 +171,15 @@ def last_reported_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cell-level changes between the versions of each site-year file.
+    """Cell-level changes between consecutive versions of each document in the archive.
 
-    Versions of one site-year are the files of one folder; consecutive
-    versions (by name) are compared cell by cell over recognised rows.
-    Registered years are attached for reference.
+    Versions share a folder and a file name up to the version marker (``_v1``,
+    ``_v2``, ..., ``versão final``); see ``quality.version_changes``.  The
+    registered year of the newer file is attached when it has one.
     """
     classified = classified_rows(spark, tables_dir).where(F.col("outcome") == "recognised")
-    cells = N.unpivot_months(classified.select("source", "site_id", "indicator", "cells"))
-    cells = N.coerce_values(cells).withColumn("folder", F.regexp_extract("source", r"^(.*)/[^/]*$", 1))
-    changes = Q.version_changes(cells)
+    cells = N.coerce_values(N.unpivot_months(classified.select("source", "site_id", "indicator", "cells")))
+    changes = Q.version_changes(cells.select("site_id", "source", "indicator", "month", "value"))
     registered = R.latest_registration(Tables(spark, tables_dir).manifest).select(
         F.col("source"), F.col("year").alias("registered_year")
     )

@@ -144,3 +144,31 @@ def test_year_over_year_needs_the_previous_year(spark):
                                  ("B", 2023, 3.0)], "area string, year int, volume double")
     got = {(r["area"], r["year"]): r["change_pct"] for r in M.year_over_year(vol).collect()}
     assert got == {("A", 2021): None, ("A", 2022): 50.0, ("A", 2024): None, ("B", 2022): None, ("B", 2023): None}
+
+
+def test_version_changes_compare_consecutive_versions_only(spark):
+    from monthgrid.operators import quality as Q
+
+    cells = spark.createDataFrame(
+        [
+            (1, "s1/2024/rmi_2024_v1.xlsx", "a", 1, 5.0),
+            (1, "s1/2024/rmi_2024_v2.xlsx", "a", 1, 6.0),
+            (1, "s1/2024/rmi_2024_v2.xlsx", "a", 2, 7.0),
+            (1, "s1/2024/RMI 2024 versão final.xlsx", "a", 1, 6.0),
+            (1, "s1/2024/RMI 2024 versão final.xlsx", "a", 2, None),
+            (1, "s1/2024/rmi_2024_v10.xlsx", "a", 1, 6.0),
+            (1, "s1/2024/rmi_2024_completo.xlsx", "a", 1, 99.0),
+            # A second house's file in the same folder is another document.
+            (1, "s1/2024/casa_001_rmi_2024_v1.xlsx", "a", 1, 50.0),
+            (1, "s1/2024/casa_001_rmi_2024_v2.xlsx", "a", 1, 50.0),
+        ],
+        "site_id long, source string, indicator string, month int, value double",
+    )
+    got = sorted(
+        (r["previous_source"].rsplit("/", 1)[1], r["source"].rsplit("/", 1)[1], r["month"], r["change"])
+        for r in Q.version_changes(cells).collect()
+    )
+    assert got == [
+        ("rmi_2024_v1.xlsx", "rmi_2024_v2.xlsx", 1, "changed"),
+        ("rmi_2024_v2.xlsx", "RMI 2024 versão final.xlsx", 2, "cleared"),
+    ]
