@@ -12,24 +12,44 @@ from pyspark.sql import functions as F
 CONFIG_ROW_LIMIT = 10_000
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for stored tables, checkpoints and stream state.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only a local session
-    without that setting gets a fresh private folder (tests, notebooks).
+    The cluster names it in ``spark.checkpoint.dir``; otherwise the folder
+    given to ``setCheckpointDir`` is used.  Only a local session with neither
+    gets a fresh private folder (tests, notebooks).
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder every executor can reach"
-            )
-        path = tempfile.mkdtemp(prefix="monthgrid-")
-        spark.sparkContext.setCheckpointDir(path)
-        path = spark.sparkContext.getCheckpointDir() or path
-    return path.rstrip("/")
+    if path:
+        return path.rstrip("/")
+    app = app_id(spark)
+    if app not in _LOCAL_WORK:
+        try:
+            _LOCAL_WORK[app] = spark.sparkContext.getCheckpointDir() or ""
+        except Exception:  # Spark Connect sessions have no SparkContext
+            _LOCAL_WORK[app] = ""
+        if not _LOCAL_WORK[app]:
+            if not spark.conf.get("spark.master", "").startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+            _LOCAL_WORK[app] = tempfile.mkdtemp(prefix="monthgrid-")
+    return _LOCAL_WORK[app].rstrip("/")
+
+
+def app_id(spark: SparkSession) -> str:
+    """The application id, also on a Spark Connect session."""
+    return spark.conf.get("spark.app.id", None) or spark.sparkContext.applicationId
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """Cores available to the application (a guess from settings on Spark Connect)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect sessions have no SparkContext
+        value = spark.conf.get("spark.default.parallelism", None)
+        return int(value) if value else int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
@@ -71,7 +91,7 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
-    app = spark.sparkContext.applicationId
+    app = app_id(spark)
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
@@ -86,5 +106,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(local)
+    try:
+        spark.sparkContext.addPyFile(local)
+    except Exception:  # Spark Connect: ship through the artifact manager
+        spark.addArtifacts(local, pyfile=True)
     _SHIPPED.add(app)

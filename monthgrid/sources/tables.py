@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from monthgrid.config import bounded_broadcast, tune_session
+from monthgrid.config import app_id, bounded_broadcast, tune_session
 
 CONFIG_TABLES = ("aliases", "catalog", "layout_rules", "funnel_stages", "month_marks")
 
@@ -50,7 +50,7 @@ def read_config(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name not in CONFIG_TABLES:
         raise ValueError(f"{name} is not a configuration table")
     df = read_table(spark, tables_dir, name)
-    key = (spark.sparkContext.applicationId, table_path(tables_dir, name))
+    key = (app_id(spark), table_path(tables_dir, name))
     if key in _CHECKED:
         return F.broadcast(df)
     out = bounded_broadcast(df)
