@@ -169,3 +169,27 @@ def version_changes(cells: DataFrame) -> DataFrame:
     return prev.withColumn("change", change).where(F.col("change").isNotNull()).select(
         "site_id", "family", "indicator", "month", "previous_source", "source", "previous_value", "value", "change"
     )
+
+
+def reporting_gaps(obs: DataFrame) -> DataFrame:
+    """Calendar months between a site's first and last report in which it reported no value at all.
+
+    Each missing month comes with the run of consecutive missing months it
+    belongs to (start and length), so a whole missing sheet reads as one run.
+    The month spine is generated per site between its own first and last
+    reported month, never as a cross join.
+    """
+    reported = obs.where(F.col("value").isNotNull()).select("site_id", "period").distinct()
+    span = reported.groupBy("site_id").agg(F.min("period").alias("_first"), F.max("period").alias("_last"))
+    months = span.select(
+        "site_id", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("period")
+    )
+    missing = months.join(reported, ["site_id", "period"], "left_anti")
+    index = F.year("period") * 12 + F.month("period")
+    run = index - F.row_number().over(Window.partitionBy("site_id").orderBy("period"))
+    missing = missing.withColumn("_run", run)
+    w = Window.partitionBy("site_id", "_run")
+    return missing.select(
+        "site_id", "period", F.min("period").over(w).alias("gap_start"),
+        F.count("*").over(w).alias("gap_months"),
+    )

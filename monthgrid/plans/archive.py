@@ -170,6 +170,11 @@ def last_reported_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.last_reported_period(observation_table(spark, tables_dir), Tables(spark, tables_dir).sites)
 
 
+def site_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months between each site's first and last report with no value at all, as runs."""
+    return Q.reporting_gaps(observation_table(spark, tables_dir))
+
+
 def version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell-level changes between consecutive versions of each document in the archive.
 
@@ -283,6 +288,17 @@ SELECT site_id, year, indicator, count(DISTINCT month) FILTER (WHERE value IS NO
        max(month) FILTER (WHERE value IS NOT NULL) AS last_month_filled
 FROM obs GROUP BY site_id, year, indicator
 """)
+SITE_REPORTING_GAPS_SQL = over_observations("""
+WITH r AS (SELECT DISTINCT site_id, period FROM obs WHERE value IS NOT NULL),
+s AS (SELECT site_id, min(period) AS f, max(period) AS l FROM r GROUP BY site_id),
+m AS (SELECT site_id, CAST(unnest(generate_series(f, l, INTERVAL 1 MONTH)) AS DATE) AS period FROM s),
+g AS (SELECT m.site_id, m.period,
+             year(m.period) * 12 + month(m.period) - row_number() OVER (PARTITION BY m.site_id ORDER BY m.period) AS run
+      FROM m WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.site_id = m.site_id AND r.period = m.period))
+SELECT site_id, period, min(period) OVER (PARTITION BY site_id, run) AS gap_start,
+       count(*) OVER (PARTITION BY site_id, run) AS gap_months
+FROM g
+""")
 LAST_REPORTED_PERIOD_SQL = over_observations("""
 SELECT s.site_id, s.site_name, l.period AS last_period, coalesce(l.n, 0) AS n_indicators
 FROM sites s LEFT JOIN (

@@ -172,3 +172,13 @@ def test_version_changes_compare_consecutive_versions_only(spark):
         ("rmi_2024_v1.xlsx", "rmi_2024_v2.xlsx", 1, "changed"),
         ("rmi_2024_v2.xlsx", "RMI 2024 versão final.xlsx", 2, "cleared"),
     ]
+
+
+def test_reporting_gaps_are_runs_of_missing_months(spark):
+    from monthgrid.operators import quality as Q
+
+    o = obs(spark, [("a", 2023, 11, 1.0), ("a", 2024, 1, None), ("b", 2024, 2, 2.0), ("a", 2024, 4, 3.0),
+                    ("a", 2024, 6, 4.0)])
+    got = sorted((r["period"].year, r["period"].month, r["gap_start"].month, r["gap_months"])
+                 for r in Q.reporting_gaps(o).collect())
+    assert got == [(2023, 12, 12, 2), (2024, 1, 12, 2), (2024, 3, 3, 1), (2024, 5, 5, 1)]
