@@ -77,3 +77,16 @@ def test_upsert_replay_changes_nothing(spark):
     once = U.upsert(t_obs, landed, status, t_cat)
     twice = U.upsert(once, landed, status, t_cat)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_audit_upload_completeness(spark):
+    d = _tables()
+    got = {r["source"].rsplit("/", 1)[1]: (r["landed_at"].day, r["n_indicators"], r["n_filled"], r["n_missing"], r["error"])
+           for r in uploads.audit_upload_completeness(spark, d).collect()}
+    assert got == {
+        "a.xlsx": (12, 1, 2, 10, None),          # the latest landing counts
+        "b.xlsx": (11, 1, 3, 9, None),
+        "c.xlsx": (11, 1, 1, 11, None),          # the declared year plays no part
+        "d.xlsx": (13, None, None, None, "unreadable"),
+        "e.xlsx": (13, 0, 0, 0, "empty"),
+    }
