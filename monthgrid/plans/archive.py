@@ -34,9 +34,10 @@ def _inputs(tables_dir: str, *names: str) -> list[str]:
 def build_classified_rows(t: Tables) -> DataFrame:
     layout = N.Layout.from_rules(t.layout_rules)
     grid = t.sheet_rows.select(*GRID_COLUMNS)
-    return N.classify_rows(grid, layout, t.aliases).select(
-        "source", "site_id", "row_idx", "label", "cells", "clean_label", "outcome", "resolved_label", "indicator"
-    )
+    out = N.classify_rows(grid, layout, t.aliases)
+    # Only recognised rows' cells are ever read again; the raw label is kept as clean_label.
+    cells = F.when(F.col("outcome") == "recognised", F.col("cells")).alias("cells")
+    return out.select("source", "site_id", "row_idx", cells, "clean_label", "outcome", "resolved_label", "indicator")
 
 
 def classified_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
