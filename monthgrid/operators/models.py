@@ -57,7 +57,7 @@ def cluster_profiles(shapes: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     n = shapes.count()
     k = max(1, min(k, n))
     vec = VectorAssembler(inputCols=MONTH_COLS, outputCol="features").transform(shapes)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=20).fit(vec)
     out = model.transform(vec).drop("features")
     centres = out.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, centre array<double>"
