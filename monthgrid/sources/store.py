@@ -64,15 +64,22 @@ def _ready_path(root: str) -> str:
     return root + ".ready"
 
 
+#: Published folder per root.  A root already encodes the code and input
+#: digests, and a published folder is never rewritten, so this cannot go stale.
+_PUBLISHED: dict[str, str] = {}
+
+
 def read_stored(spark: SparkSession, root: str) -> DataFrame | None:
     """The published table under ``root``, or None when none is ready."""
-    try:
-        rows = spark.read.text(_ready_path(root)).collect()
-    except AnalysisException:
-        return None
-    if not rows:
-        return None
-    return spark.read.parquet(rows[0][0])
+    if root not in _PUBLISHED:
+        try:
+            rows = spark.read.text(_ready_path(root)).collect()
+        except AnalysisException:
+            return None
+        if not rows:
+            return None
+        _PUBLISHED[root] = rows[0][0]
+    return spark.read.parquet(_PUBLISHED[root])
 
 
 def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
@@ -84,6 +91,7 @@ def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(_ready_path(root))
+    _PUBLISHED[root] = target
     return target
 
 
