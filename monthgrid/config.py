@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +99,11 @@ def ship_package(spark: SparkSession) -> None:
     target = scratch_path(spark, "py") + ".zip"
     local = target[len("file:"):] if target.startswith("file:") else target
     if "://" in local:
-        raise RuntimeError("install monthgrid on the executors; the work folder is not a local path")
+        # A cluster with shared remote storage installs the package on its
+        # executors; nothing is written to a machine-local folder here.
+        warnings.warn("monthgrid is expected to be installed on the executors", stacklevel=2)
+        _SHIPPED.add(app)
+        return
     os.makedirs(os.path.dirname(local), exist_ok=True)
     with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
