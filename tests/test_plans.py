@@ -31,6 +31,18 @@ def test_dashboard_jobs_have_no_python_in_their_plans(spark, sf0001, name, job):
     assert not [n for n in PYTHON_NODES if n in plan], name
 
 
+PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
+ARCHIVE_JOBS = [(n, f) for n, f in inspect.getmembers(archive, inspect.isfunction)
+                if f.__module__ == archive.__name__ and not n.startswith(("_", "build_"))
+                and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]]
+
+
+@pytest.mark.parametrize("name,job", JOBS + ARCHIVE_JOBS, ids=[n for n, _ in JOBS + ARCHIVE_JOBS])
+def test_no_cross_joins(spark, sf0001, name, job):
+    plan = plan_text(job(spark, sf0001))
+    assert not [n for n in PAIR_NODES if n in plan], name
+
+
 def test_indicator_filter_is_pushed_to_the_scan(spark, sf0001):
     plan = plan_text(dashboard.month_year_matrix(spark, sf0001))
     assert "PushedFilters: [IsNotNull(indicator), EqualTo(indicator,care_individual)" in plan
