@@ -81,15 +81,20 @@ def frequent_items(df: DataFrame, col: str, support: float = 0.01, k: int = 299)
     ship_package(df.sparkSession)
     items = df.select(F.col(col).alias("item"))
     summaries = items.mapInPandas(_summaries(k), "item string, count long")
-    total = summaries.where(F.col("item").isNull()).agg((-F.sum("count")).alias("n"))
-    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("c"))
-    top = merged.orderBy(F.col("c").desc(), F.col("item")).limit(k + 1)
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("c"))
+    # The k + 1 largest merged counters, plus the row carrying the total count
+    # (item NULL, negative): at most k + 2 rows, handled by one window.
+    top = merged.where(F.col("item").isNotNull()).orderBy(F.col("c").desc(), F.col("item")).limit(k + 1)
+    rows = top.unionByName(merged.where(F.col("item").isNull()))
     everything = Window.partitionBy()
-    cut = F.when(F.count("*").over(everything) > k, F.min("c").over(everything)).otherwise(F.lit(0))
-    top = top.withColumn("_cut", cut).withColumn("est_count", F.col("c") - F.col("_cut"))
-    threshold = total.select((F.col("n") * (support / 2)).alias("_min"))
-    out = top.join(threshold, F.col("est_count") >= F.col("_min"), "inner")
-    return out.where(F.col("est_count") > 0).select("item", F.col("est_count").cast("long").alias("est_count"))
+    is_item = F.col("item").isNotNull()
+    n_items = F.count(F.when(is_item, 1)).over(everything)
+    cut = F.when(n_items > k, F.min(F.when(is_item, F.col("c"))).over(everything)).otherwise(F.lit(0))
+    total = -F.sum(F.when(~is_item, F.col("c"))).over(everything)
+    out = rows.withColumn("est_count", F.col("c") - cut).withColumn("_min", total * (support / 2))
+    return out.where(is_item & (F.col("est_count") > 0) & (F.col("est_count") >= F.col("_min"))).select(
+        "item", F.col("est_count").cast("long").alias("est_count")
+    )
 
 
 def nfc_lower_series(s: pd.Series) -> pd.Series:

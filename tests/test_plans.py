@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from monthgrid.plans import archive, dashboard
+from monthgrid.plans import archive, dashboard, models, profiling, uploads
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -37,7 +37,16 @@ ARCHIVE_JOBS = [(n, f) for n, f in inspect.getmembers(archive, inspect.isfunctio
                 and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]]
 
 
-@pytest.mark.parametrize("name,job", JOBS + ARCHIVE_JOBS, ids=[n for n, _ in JOBS + ARCHIVE_JOBS])
+def _jobs_of(module):
+    return [(n, f) for n, f in inspect.getmembers(module, inspect.isfunction)
+            if f.__module__ == module.__name__ and not n.startswith(("_", "build_"))
+            and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]]
+
+
+MORE_JOBS = _jobs_of(uploads) + _jobs_of(profiling) + _jobs_of(models)
+
+
+@pytest.mark.parametrize("name,job", JOBS + ARCHIVE_JOBS + MORE_JOBS, ids=[n for n, _ in JOBS + ARCHIVE_JOBS + MORE_JOBS])
 def test_no_cross_joins(spark, sf0001, name, job):
     plan = plan_text(job(spark, sf0001))
     assert not [n for n in PAIR_NODES if n in plan], name
