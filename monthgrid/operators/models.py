@@ -90,7 +90,8 @@ def impute_months(obs: DataFrame, sites: DataFrame) -> DataFrame:
         o.join(sy, ["site_id", "indicator", "year"], "left")
         .join(s_all, ["site_id", "indicator"], "left")
         .join(idx_region, ["_rk", "indicator", "month"], "left")
-        .join(idx_all, ["indicator", "month"], "left")
+        # At most (indicators x 12) rows, bounded by the alias configuration.
+        .join(F.broadcast(idx_all), ["indicator", "month"], "left")
     )
     level = F.coalesce(F.col("_lvl_y"), F.col("_lvl_all"))
     index = F.coalesce(F.col("_idx_r"), F.col("_idx_a"), F.lit(1.0))
