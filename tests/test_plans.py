@@ -7,8 +7,9 @@ import inspect
 import io
 
 import pytest
+from pyspark.sql import DataFrame
 
-from monthgrid.plans import archive, dashboard, models, profiling, uploads
+from monthgrid.plans import archive, dashboard, exports, models, profiling, streams, uploads
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -38,12 +39,14 @@ ARCHIVE_JOBS = [(n, f) for n, f in inspect.getmembers(archive, inspect.isfunctio
 
 
 def _jobs_of(module):
+    """Functions of (spark, tables_dir) declared to return a DataFrame."""
     return [(n, f) for n, f in inspect.getmembers(module, inspect.isfunction)
             if f.__module__ == module.__name__ and not n.startswith(("_", "build_"))
-            and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]]
+            and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]
+            and str(inspect.signature(f).return_annotation) in ("DataFrame", str(DataFrame))]
 
 
-MORE_JOBS = _jobs_of(uploads) + _jobs_of(profiling) + _jobs_of(models)
+MORE_JOBS = _jobs_of(uploads) + _jobs_of(profiling) + _jobs_of(models) + _jobs_of(exports) + _jobs_of(streams)
 
 
 @pytest.mark.parametrize("name,job", JOBS + ARCHIVE_JOBS + MORE_JOBS, ids=[n for n, _ in JOBS + ARCHIVE_JOBS + MORE_JOBS])
