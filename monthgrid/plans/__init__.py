@@ -1,4 +1,16 @@
-"""End-to-end jobs.  Each takes ``(spark, tables_dir)`` and returns a DataFrame."""
+"""End-to-end jobs.  Each takes ``(spark, tables_dir)`` and returns a DataFrame.
+
+* ``archive``    consolidation of the archive sheets, its errors, audits and versions
+* ``dashboard``  the dashboard's questions per institution, site, region and year
+* ``uploads``    decoding, validating and folding in uploaded workbooks
+* ``streams``    the same as restartable Structured Streaming jobs
+* ``exports``    CSV exports and the batch command-line run
+* ``profiling``  bounded-memory sketches over the archive
+* ``models``     site clusters, imputed months and next-year forecasts
+
+DuckDB statements that cross-check the jobs live beside them (``*_SQL``
+constants, and the ``sql/`` folder for the shared observation table).
+"""
 
 from pathlib import Path
 
