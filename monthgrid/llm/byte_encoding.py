@@ -17,15 +17,19 @@ from monthgrid.llm.corpus import slices, text_of
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
-def encode_texts(docs: DataFrame, vocabulary: str = VOCABULARY, folder: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, decoded: bool = False, vocabulary: str = VOCABULARY, folder: str | None = None) -> DataFrame:
     """Token ids of each document's whole text, without special tokens.
 
     Returns ``doc_id`` and ``ids`` for each row of ``docs``, repeated ones too; a
-    null text has no ids.  ``vocabulary`` is a rank file in ``folder``, by default
+    null text has no ids.  With ``decoded``, also the bytes that the ids decode to,
+    made by the same worker.  ``vocabulary`` is a rank file in ``folder``, by default
     the folder that TOKENIZER_DIR names on each machine.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    return rows.mapInArrow(partial(_encode, vocabulary, folder), "doc_id long, ids array<int>")
+    encode, decode = partial(_encode, vocabulary, folder), partial(_decode, vocabulary, folder)
+    if decoded:
+        return rows.mapInArrow(lambda batches: decode(encode(batches)), "doc_id long, ids array<int>, decoded binary")
+    return rows.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str = VOCABULARY, folder: str | None = None) -> DataFrame:
@@ -42,8 +46,13 @@ def _pairs(path: str) -> BytePairs:
 def _words(path: str) -> Memo:
     """The ids of a word as packed 32-bit numbers."""
     encoder = Encoder(_pairs(path))
-    pieces = Memo(lambda piece: array("i", encoder.encode(piece.encode())).tobytes(), limit=200_000)
-    return Memo(lambda word: b"".join(map(pieces.__getitem__, SPLIT.findall(word))), limit=200_000)
+
+    def encode(word: str) -> bytes:
+        pieces = SPLIT.findall(word)
+        return array("i", encoder.encode(word.encode())).tobytes() if len(pieces) == 1 else b"".join(map(words.__getitem__, pieces))
+
+    words = Memo(encode)
+    return words
 
 
 @lru_cache(1)

@@ -21,8 +21,8 @@ import regex
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
 
-#: A word with the white space before it.  No match of PATTERN goes beyond one.
-SEGMENT = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+#: A word with the white space before it, up to a comma or full stop.  No match of PATTERN goes beyond one.
+SEGMENT = re.compile(r"[ \t\n\r]*(?:[A-Za-z]+(?=[.,])|[^ \t\n\r]+)|[ \t\n\r]+")
 #: Rarer characters that some definition calls white space; SEGMENT isn't used with them.
 OTHER_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0 ᠎ -‏    ⁠　﻿]")
 
@@ -63,7 +63,7 @@ class BytePairs:
     def __init__(self, tokens: list[bytes], halves: list[tuple[int, int] | None], merge: Callable[[int, int], int | None]) -> None:
         self.tokens, self.halves, self.merge = tokens, halves, merge
         self.ranks = {t: i for i, t in enumerate(tokens)}
-        self.fit = Memo(self._fit, limit=1_000_000)
+        self.fit = Memo(self._fit, limit=400_000)
 
     @classmethod
     def from_merges(cls, path: str) -> BytePairs:

@@ -18,11 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthgrid.llm.byte_pairs import Memo, vocabulary_path
+from monthgrid.llm.byte_pairs import vocabulary_path
 from monthgrid.llm.corpus import settled, slices, text_of
 
-#: The tokenizer drops white space, so words can be encoded one by one.
-WORD = re.compile(r"[^ \t\n\r]+")
+#: The tokenizer drops white space and splits letters from points and commas, so such words can be encoded one by one.
+WORD = re.compile(r"[a-z]+(?=[.,])|[^ \t\n\r]+")
+#: Put between words that are encoded together; it always is a token of its own.
+BETWEEN = "\x01"
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -110,13 +112,45 @@ class Plan:
         return []
 
 
-@lru_cache(1)
-def _words(path: str) -> Memo:
-    """The ids of a word as packed 32-bit numbers."""
-    from tokenizers import Tokenizer
+class Words:
+    """Encodes texts word by word; ids are packed 32-bit numbers."""
+
+    def __init__(self, path: str, limit: int = 500_000) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.between = self.ids(BETWEEN)
+        self.known: dict[str, bytes] = {}
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    tokenizer = Tokenizer.from_file(path)
-    return Memo(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+    def encode(self, texts: list[str]) -> list[bytes]:
+        # The tokenizer ignores case, but for special tokens.
+        words = [WORD.findall(text if "<|" in text else text.encode().lower().decode()) for text in texts]
+        if len(self.known) > self.limit:
+            self.known = {}
+        self._learn(list(set().union(*words).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many at a time."""
+        odd = [word for word in words if BETWEEN in word or "<|" in word]
+        self.known |= {word: self.ids(word).tobytes() for word in odd}
+        words = list(set(words).difference(odd)) if odd else words
+        for at in range(0, len(words), 1000):
+            some = words[at : at + 1000]
+            ids = self.ids(f" {BETWEEN} ".join(some))
+            ends = [*np.flatnonzero(ids == self.between[0]).tolist(), len(ids)]
+            if len(self.between) != 1 or len(ends) != len(some):
+                raise ValueError("the tokenizer doesn't keep words apart")
+            packed = ids.tobytes()
+            self.known |= {word: packed[4 * a : 4 * b] for word, a, b in zip(some, [0, *(e + 1 for e in ends)], ends, strict=False)}
+
+
+@lru_cache(1)
+def _words(path: str) -> Words:
+    return Words(path)
 
 
 def token_pieces(docs: DataFrame, capacity: int = 4096, end: int = 1, vocabulary: str = "word_bpe_49k.json", folder: str | None = None) -> DataFrame:
@@ -135,8 +169,8 @@ def _cut(capacity: int, end: int, vocabulary: str, folder: str | None, batches:
     words, last = _words(vocabulary_path(vocabulary, folder)), np.array([end], "<u4").tobytes()
     for batch in slices(batches):
         found = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            ids = b"".join(map(words.__getitem__, WORD.findall(text))) + last
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist()), strict=True):
+            ids += last
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 own = ids[at : at + 4 * capacity]
                 found.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))

@@ -7,7 +7,7 @@ from secrets import token_bytes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthgrid.llm.byte_encoding import decode_ids, encode_texts
+from monthgrid.llm.byte_encoding import encode_texts
 from monthgrid.llm.corpus import table
 from monthgrid.llm.exact_dedup import mark_copies
 from monthgrid.llm.near_dedup import mark_near_copies
@@ -43,7 +43,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
-    decoded = decode_ids(encode_texts(table(spark, folder, "documents")))
+    decoded = encode_texts(table(spark, folder, "documents"), decoded=True)
     ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

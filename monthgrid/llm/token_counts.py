@@ -104,8 +104,12 @@ class Counter:
 
     def __init__(self, path: str) -> None:
         transducer = Transducer(BytePairs.from_merges(path))
-        pieces = Memo(lambda piece: transducer.count(piece.encode()))
-        self.words = Memo(lambda word: sum(map(pieces.__getitem__, SPLIT.findall(word))))
+
+        def count(word: str) -> int:
+            pieces = SPLIT.findall(word)
+            return transducer.count(word.encode()) if len(pieces) == 1 else sum(map(self.words.__getitem__, pieces))
+
+        self.words = Memo(count)
         with open(path, encoding="utf-8") as file:
             self.special = [t["content"] for t in json.load(file)["added_tokens"] if t["special"]]
 
