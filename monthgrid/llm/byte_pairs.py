@@ -40,7 +40,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class Memo(dict):
     """Results of ``compute`` by argument; starts anew at ``limit`` entries, which bounds its memory."""
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int = 400_000, longest: int = 64) -> None:
+    def __init__(self, compute: Callable[[Any], Any], limit: int = 300_000, longest: int = 64) -> None:
         self.compute, self.limit, self.longest = compute, limit, longest
 
     def __missing__(self, key: Any) -> Any:
@@ -63,7 +63,7 @@ class BytePairs:
     def __init__(self, tokens: list[bytes], halves: list[tuple[int, int] | None], merge: Callable[[int, int], int | None]) -> None:
         self.tokens, self.halves, self.merge = tokens, halves, merge
         self.ranks = {t: i for i, t in enumerate(tokens)}
-        self.fit = Memo(self._fit, limit=400_000)
+        self.fit = Memo(self._fit, limit=200_000)
 
     @classmethod
     def from_merges(cls, path: str) -> BytePairs:

@@ -89,11 +89,9 @@ class Plan:
             return pair
         thirds = np.flatnonzero(self.left[:gap])[::-1]
         for third in thirds[self.pairs[gap - thirds] >= 0]:
-            self.left[third] -= 1
-            pair = self._pair(gap - int(third))
-            self.left[third] += 1
-            if pair:
-                return [int(third), *pair]
+            triple = [int(third), *self._pair(gap - int(third))]
+            if len(triple) == 3 and triple.count(triple[0]) <= self.left[third]:
+                return triple
         return []
 
     def _pair(self, total: int) -> list[int]:
@@ -109,13 +107,14 @@ class Plan:
             if len(found):
                 self.pairs[total] = found[-1] + 1
                 return [int(found[-1]) + 1, total - int(found[-1]) - 1]
+            self.pairs[total] = -1  # lengths only get fewer
         return []
 
 
 class Words:
     """Encodes texts word by word; ids are packed 32-bit numbers."""
 
-    def __init__(self, path: str, limit: int = 500_000) -> None:
+    def __init__(self, path: str, limit: int = 200_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit

@@ -38,7 +38,7 @@ WORD_END = re.compile(r"(?<=[^ \t\n\r])(?=[ \t\n\r])")
 class Transducer:
     """Counts the tokens of a piece, byte by byte."""
 
-    def __init__(self, pairs: BytePairs, limit: int = 300_000) -> None:
+    def __init__(self, pairs: BytePairs, limit: int = 150_000) -> None:
         self.pairs, self.limit = pairs, limit
         self.heads = {t[:n] for t in pairs.tokens for n in range(1, len(t))} | {b""}
         self._restart()
