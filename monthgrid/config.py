@@ -1,4 +1,4 @@
-"""Session-level settings: the shared work folder and broadcast guards."""
+"""Session-level settings and the shared work folder."""
 
 from __future__ import annotations
 
@@ -6,12 +6,7 @@ import tempfile
 import uuid
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Fixed configuration tables are broadcast; they must stay below this many rows.
-CONFIG_ROW_LIMIT = 10_000
-
+from pyspark.sql import SparkSession
 
 _LOCAL_WORK: dict[str, str] = {}
 
@@ -58,18 +53,6 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "monthgrid", *parts, uuid.uuid4().hex])
 
 
-def bounded_broadcast(df: DataFrame, limit: int = CONFIG_ROW_LIMIT) -> DataFrame:
-    """Broadcast a configuration table after proving it is small.
-
-    Counting a configuration table is a tiny job; it turns the promise that the
-    table does not grow into a checked bound before every executor receives it.
-    """
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"configuration table has {n} rows, over the {limit} bound")
-    return F.broadcast(df)
-
-
 def tune_session(spark: SparkSession) -> SparkSession:
     """Settings every job here relies on; safe to call on a shared session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

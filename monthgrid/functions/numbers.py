@@ -30,7 +30,7 @@ def parse_cell(col: Column | str) -> Column:
 def format_count(col: Column | str, null_text: str = "—") -> Column:
     """A count for display: truncated toward zero, thousands grouped with '.'."""
     c = F.col(col) if isinstance(col, str) else col
-    text = F.translate(F.format_number(c.try_cast("long"), 0), ",", ".")
+    text = F.translate(F.format_number((c - c % 1).try_cast("decimal(38,0)"), 0), ",", ".")
     return F.coalesce(_infinite_text(c), text, F.lit(null_text))
 
 

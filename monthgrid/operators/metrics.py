@@ -57,6 +57,8 @@ def kpi_scorecard(
     """One row per ``by`` group: a total column per total code, ``<code>_mean`` per mean code."""
     aggs = [F.sum(value_of(c)).alias(c) for c in totals]
     aggs += [F.avg(value_of(c)).alias(f"{c}_mean") for c in means]
+    if not by:  # every group keeps its row; without groups other indicators needn't be read
+        obs = filter_indicators(obs, [*totals, *means])
     return obs.groupBy(*by).agg(*aggs)
 
 
@@ -109,7 +111,8 @@ def stock_pairs(obs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def region_rollup(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Flow volume per region, site and year, with region subtotals and yearly totals."""
-    f = flows(obs).join(sites.select("site_id", "region"), "site_id", "left")
+    per_site = flows(obs).groupBy("year", "site_id").agg(F.sum("value").alias("value"))
+    f = per_site.join(sites.select("site_id", "region"), "site_id", "left")
     g = f.rollup("year", "region", "site_id").agg(F.sum("value").alias("volume"), F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, "site").when(F.col("_g") == 1, "region").when(F.col("_g") == 3, "all")
     return g.where(F.col("_g").isin(0, 1, 3)).select(level.alias("level"), "region", "site_id", "year", "volume")

@@ -54,8 +54,10 @@ def seasonal_shape(obs: DataFrame, keys: Sequence[str], codes: Sequence[str] = C
 
 def cluster_profiles(shapes: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means over the twelve-month shapes; adds ``cluster`` and the cluster's centre."""
-    n = shapes.count()
-    k = max(1, min(k, n))
+    profile = F.array(*MONTH_COLS).alias("profile")
+    if shapes.select(profile).distinct().limit(2).count() < 2:  # k-means needs two different shapes
+        own = [c for c in shapes.columns if c not in MONTH_COLS]
+        return shapes.select(*own, F.lit(0).alias("cluster"), profile, profile.alias("centre"))
     vec = VectorAssembler(inputCols=MONTH_COLS, outputCol="features").transform(shapes)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=20).fit(vec)
     out = model.transform(vec).drop("features")
@@ -64,7 +66,7 @@ def cluster_profiles(shapes: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     )
     return out.join(F.broadcast(centres), "cluster").select(
         *[c for c in shapes.columns if c not in MONTH_COLS], "cluster",
-        F.array(*MONTH_COLS).alias("profile"), "centre",
+        profile, "centre",
     )
 
 

@@ -21,7 +21,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthgrid.config import CONFIG_ROW_LIMIT
 from monthgrid.functions import month_name, month_start, parse_cell, strip_unicode
 
 #: Area of indicators the catalog gives no area (stocks and unassigned flows).
@@ -46,9 +45,7 @@ class Layout:
     @classmethod
     def from_rules(cls, layout_rules: DataFrame) -> "Layout":
         """Build from a ``(rule, text, suffix)`` table; it is configuration, so it is small."""
-        rows = layout_rules.select("rule", "text", "suffix").distinct().limit(CONFIG_ROW_LIMIT + 1).collect()
-        if len(rows) > CONFIG_ROW_LIMIT:
-            raise ValueError("layout_rules is larger than a configuration table may be")
+        rows = layout_rules.select("rule", "text", "suffix").distinct().collect()
         by_rule: dict[str, list] = {}
         for r in rows:
             by_rule.setdefault(r["rule"], []).append(r)
@@ -229,13 +226,3 @@ def observations(recognised: DataFrame, catalog: DataFrame) -> DataFrame:
     obs = unpivot_months(recognised.select("site_id", "source", "year", "indicator", "cells"))
     obs = with_period(coerce_values(obs))
     return attach_catalog(obs, catalog).select(*OBS_COLUMNS)
-
-
-def union_periods(*frames: DataFrame) -> DataFrame:
-    """Stack per-file or per-period observation tables by column name, keeping duplicates."""
-    if not frames:
-        raise ValueError("nothing to stack")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

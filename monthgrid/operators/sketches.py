@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthgrid.config import CONFIG_ROW_LIMIT, ship_package
+from monthgrid.config import ship_package
 
 #: HyperLogLog++ relative standard deviation for label counts.
 DISTINCT_RSD = 0.01
@@ -114,9 +114,7 @@ def nearest_alias(labels: DataFrame, aliases: DataFrame, label_col: str = "resol
     configuration, so it is carried as a literal array and scanned inside one
     expression per label, with no join.
     """
-    rows = aliases.select("label", "indicator").limit(CONFIG_ROW_LIMIT + 1).collect()
-    if len(rows) > CONFIG_ROW_LIMIT:
-        raise ValueError("aliases is larger than a configuration table may be")
+    rows = aliases.select("label", "indicator").collect()
     ship_package(labels.sparkSession)
     cands = sorted((r["label"], r["indicator"]) for r in rows)
     arr = F.array(*[

@@ -1,12 +1,17 @@
 """The dashboard's questions, institution-wide and per site, region and year.
 
 Each job reads the stored observation table (see ``plans.archive``) and the
-small configuration tables, and returns a DataFrame.
+small configuration tables, and returns a DataFrame.  ``years`` selects the
+years that count; whole partitions of the others are skipped.  Without any,
+all years count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthgrid.functions import format_count, format_decimal
@@ -26,26 +31,26 @@ HEATMAP_CODE = "care_individual"
 BASELINE_CODE = "hlt_mental"
 
 
-def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return observation_table(spark, tables_dir)
+def _obs(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.filter_years(observation_table(spark, tables_dir), years)
 
 
 # ---------------------------------------------------------------- header
 
 
-def kpi_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_scorecard(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
     """Totals of individual care, family care and job placements; mean residents."""
-    return M.kpi_scorecard(_obs(spark, tables_dir))
+    return M.kpi_scorecard(_obs(spark, tables_dir, years=years))
 
 
-def site_kpi_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_kpi_scorecard(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
     """The header KPIs per site and year."""
-    return M.kpi_scorecard(_obs(spark, tables_dir), by=("site_id", "year"))
+    return M.kpi_scorecard(_obs(spark, tables_dir, years=years), by=("site_id", "year"))
 
 
-def format_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def format_kpi_report(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
     """Header KPIs as display text: counts truncated with '.' thousands, mean to one decimal."""
-    k = kpi_scorecard(spark, tables_dir)
+    k = kpi_scorecard(spark, tables_dir, years=years)
     rows = [
         F.struct(F.lit(c).alias("kpi"), F.col(c).alias("value"), format_count(F.col(c)).alias("text"))
         for c in M.KPI_TOTALS
@@ -57,170 +62,216 @@ def format_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return k.select(F.inline(F.array(*rows)))
 
 
-def indicator_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.indicator_totals(_obs(spark, tables_dir))
+def indicator_total(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.indicator_totals(_obs(spark, tables_dir, years=years))
 
 
-def indicator_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.indicator_means(_obs(spark, tables_dir))
+def indicator_mean(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.indicator_means(_obs(spark, tables_dir, years=years))
 
 
-def indicator_time_series(spark: SparkSession, tables_dir: str, code: str = HEATMAP_CODE) -> DataFrame:
+def indicator_time_series(spark: SparkSession, tables_dir: str, code: str = HEATMAP_CODE, years: Sequence[int] = ()) -> DataFrame:
     """Every observation of one indicator in date order, NULLs and duplicates kept."""
-    obs = _obs(spark, tables_dir).where(F.col("indicator") == code)
+    obs = _obs(spark, tables_dir, years=years).where(F.col("indicator") == code)
     return obs.select("period", "site_id", "source", "value").orderBy("period", "site_id", "source")
 
 
 # ------------------------------------------------------- question 1: volume
 
 
-def volume_by_area_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def volume_by_area_year(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
     """Flagship: flow volume per area and year."""
-    return M.volume_by_area(_obs(spark, tables_dir), by=("year",)).select("area", "year", "volume")
+    return M.volume_by_area(_obs(spark, tables_dir, years=years), by=("year",)).select("area", "year", "volume")
 
 
-def volume_by_site_area_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.volume_by_area(_obs(spark, tables_dir), by=("site_id", "year")).select(
+def volume_by_site_area_year(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.volume_by_area(_obs(spark, tables_dir, years=years), by=("site_id", "year")).select(
         "site_id", "area", "year", "volume"
     )
 
 
-def area_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.area_share(_obs(spark, tables_dir))
+def area_share(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.area_share(_obs(spark, tables_dir, years=years))
 
 
-def _with_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _with_region(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
     sites = Tables(spark, tables_dir).sites.select("site_id", "region")
-    return _obs(spark, tables_dir).join(sites, "site_id", "left")
+    return _obs(spark, tables_dir, years=years).join(sites, "site_id", "left")
 
 
-def area_share_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.area_share(_with_region(spark, tables_dir), by=("region",)).select(
+def area_share_by_region(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    per_site = M.flows(_obs(spark, tables_dir, years=years)).groupBy("site_id", "area", "kind").agg(F.sum("value").alias("value"))
+    sites = Tables(spark, tables_dir).sites.select("site_id", "region")
+    return M.area_share(per_site.join(sites, "site_id", "left"), by=("region",)).select(
         "region", "area", "volume", "share_pct"
     )
 
 
-def region_volume_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.region_rollup(_obs(spark, tables_dir), Tables(spark, tables_dir).sites)
+def region_volume_rollup(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.region_rollup(_obs(spark, tables_dir, years=years), Tables(spark, tables_dir).sites)
 
 
-def top_flow_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.top_indicators(_obs(spark, tables_dir), k=10)
+def top_flow_indicators(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.top_indicators(_obs(spark, tables_dir, years=years), k=10)
 
 
-def year_over_year_area_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.year_over_year(volume_by_area_year(spark, tables_dir))
+def year_over_year_area_change(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.year_over_year(volume_by_area_year(spark, tables_dir, years=years))
 
 
-def rolling_twelve_month_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.rolling_twelve_months(M.flows(_obs(spark, tables_dir)))
+def rolling_twelve_month_volume(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.rolling_twelve_months(M.flows(_obs(spark, tables_dir, years=years)))
 
 
 # -------------------------------------------------- question 2: correlation
 
 
-def indicator_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.indicator_matrix(_obs(spark, tables_dir))
+def indicator_matrix(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return ST.indicator_matrix(_obs(spark, tables_dir, years=years))
 
 
-def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.correlation_matrix(indicator_matrix(spark, tables_dir))
+def correlation_matrix(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return ST.correlation_matrix(indicator_matrix(spark, tables_dir, years=years))
 
 
-def site_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    obs = _obs(spark, tables_dir)
+def site_correlation_matrix(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    obs = _obs(spark, tables_dir, years=years)
     matrix = ST.indicator_matrix(obs, by=("site_id",))
     return ST.correlation_matrix(matrix, by=("site_id",), groups=obs.select("site_id"))
 
 
-def mental_health_trendline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.trendline(indicator_matrix(spark, tables_dir))
+def mental_health_trendline(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return ST.trendline(indicator_matrix(spark, tables_dir, years=years))
 
 
-def seasonal_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def seasonal_baseline(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return SE.seasonal_baseline(_obs(spark, tables_dir), BASELINE_CODE, t.month_marks)
+    return SE.seasonal_baseline(_obs(spark, tables_dir, years=years), BASELINE_CODE, t.month_marks)
 
 
 # --------------------------------------------- questions 3 and 4: funnels
 
 
-def conversion_funnels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def conversion_funnels(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
     stages = FU.load_stages(Tables(spark, tables_dir).funnel_stages, FU.CONVERSION_FUNNELS)
-    return FU.funnel(_obs(spark, tables_dir), stages)
+    return FU.funnel(_obs(spark, tables_dir, years=years), stages)
 
 
-def bottleneck_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bottleneck_funnel(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
     stages = FU.load_stages(Tables(spark, tables_dir).funnel_stages, FU.BOTTLENECK_FUNNELS)
-    return FU.funnel(_obs(spark, tables_dir), stages)
+    return FU.funnel(_obs(spark, tables_dir, years=years), stages)
 
 
-def site_conversion_funnels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_conversion_funnels(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
     stages = FU.load_stages(Tables(spark, tables_dir).funnel_stages, FU.CONVERSION_FUNNELS)
-    return FU.funnel(_obs(spark, tables_dir), stages, by=("site_id",))
+    return FU.funnel(_obs(spark, tables_dir, years=years), stages, by=("site_id",))
 
 
-def site_bottleneck_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_bottleneck_funnel(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
     stages = FU.load_stages(Tables(spark, tables_dir).funnel_stages, FU.BOTTLENECK_FUNNELS)
-    out = FU.funnel(_obs(spark, tables_dir), stages, by=("site_id", "year"))
+    out = FU.funnel(_obs(spark, tables_dir, years=years), stages, by=("site_id", "year"))
     return out.select("site_id", "year", "stage_no", "stage", "value", "pct_initial")
 
 
-def vocational_annual_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.annual_totals(_obs(spark, tables_dir), VOCATIONAL_CODES)
+def vocational_annual_totals(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.annual_totals(_obs(spark, tables_dir, years=years), VOCATIONAL_CODES)
 
 
-def house_movement_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.annual_totals(_obs(spark, tables_dir), HOUSE_MOVEMENT_CODES)
+def house_movement_totals(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.annual_totals(_obs(spark, tables_dir, years=years), HOUSE_MOVEMENT_CODES)
 
 
-def education_stock_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.stock_pairs(_obs(spark, tables_dir), Tables(spark, tables_dir).catalog)
+def education_stock_pairs(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.stock_pairs(_obs(spark, tables_dir, years=years), Tables(spark, tables_dir).catalog)
 
 
-def stock_level_by_site_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.stock_levels(_obs(spark, tables_dir))
+def stock_level_by_site_month(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.stock_levels(_obs(spark, tables_dir, years=years))
 
 
-def latest_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.latest_stock(_obs(spark, tables_dir))
+def latest_stock(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return M.latest_stock(_obs(spark, tables_dir, years=years))
 
 
 # ------------------------------------------------- question 5: seasonality
 
 
-def month_year_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SE.month_year_matrix(_obs(spark, tables_dir), HEATMAP_CODE)
+def month_year_matrix(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return SE.month_year_matrix(_obs(spark, tables_dir, years=years), HEATMAP_CODE)
 
 
-def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SE.monthly_profile(_obs(spark, tables_dir), by=("indicator",))
+def seasonal_profile(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return SE.monthly_profile(_obs(spark, tables_dir, years=years), by=("indicator",))
 
 
-def seasonal_profile_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SE.monthly_profile(_with_region(spark, tables_dir), by=("region", "indicator")).select(
+def seasonal_profile_by_region(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return SE.monthly_profile(_with_region(spark, tables_dir, years=years), by=("region", "indicator")).select(
         "region", "indicator", "month", "mean", "n_values"
     )
 
 
-def detect_seasonal_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SE.seasonal_peaks(_obs(spark, tables_dir))
+def detect_seasonal_peaks(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return SE.seasonal_peaks(_obs(spark, tables_dir, years=years))
+
+
+def volatility_by_indicator(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return ST.volatility(_obs(spark, tables_dir, years=years))
+
+
+def top_volatile_indicators(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return ST.top_volatile(ST.volatility(_obs(spark, tables_dir, years=years)), k=12)
 
 
-def volatility_by_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.volatility(_obs(spark, tables_dir))
+def lagged_series(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return SE.lagged_series(_obs(spark, tables_dir, years=years), months=1)
 
 
-def top_volatile_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.top_volatile(ST.volatility(_obs(spark, tables_dir)), k=12)
+def approx_value_quantiles(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    return ST.value_quantiles(_obs(spark, tables_dir, years=years))
+
+
+# ---------------------------------------------------------- all at once
+
+
+def dashboard_for_years(spark: SparkSession, tables_dir: str, years: Sequence[int] = (2023, 2024)) -> DataFrame:
+    """Every figure of the dashboard for the selected years, one row per value.
+
+    ``item`` says what the value is of.  What infinite values leave undefined is
+    NULL, and indicators without a defined volatility aren't ranked.
+    """
+    at = (spark, tables_dir)
+    swings = volatility_by_indicator(*at, years=years).where(~F.isnan("cv"))
+    figures = [
+        _figure("kpi_scorecard", _columns(kpi_scorecard(*at, years=years)), "item", "value"),
+        _figure("mental_health_trendline", _columns(mental_health_trendline(*at, years=years)), "item", "value"),
+        _figure("volume_by_area_year", volume_by_area_year(*at, years=years), "area", "volume"),
+        _figure("area_share", area_share(*at, years=years), "area", "share_pct"),
+        _figure("top_flow_indicators", top_flow_indicators(*at, years=years), "indicator", "total"),
+        _figure("correlation_matrix", correlation_matrix(*at, years=years), F.concat_ws("|", "x", "y"), "r"),
+        _figure("seasonal_baseline", seasonal_baseline(*at, years=years), "occasion", "mean"),
+        _figure("seasonal_profile", seasonal_profile(*at, years=years), "indicator", "mean"),
+        _figure("conversion_funnels", conversion_funnels(*at, years=years), F.concat_ws("|", "funnel", "stage_no"), "value"),
+        _figure("bottleneck_funnel", bottleneck_funnel(*at, years=years), F.concat_ws("|", "funnel", "stage_no"), "value"),
+        _figure("vocational_annual_totals", vocational_annual_totals(*at, years=years), "name", "total"),
+        _figure("house_movement_totals", house_movement_totals(*at, years=years), "name", "total"),
+        _figure("education_stock_pairs", education_stock_pairs(*at, years=years), "indicator", "mean"),
+        _figure("month_year_matrix", month_year_matrix(*at, years=years), F.lit(None), "mean"),
+        _figure("top_volatile_indicators", ST.top_volatile(swings, k=12), "name", "cv"),
+    ]
+    return reduce(DataFrame.unionByName, figures)
 
 
-def lagged_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SE.lagged_series(_obs(spark, tables_dir), months=1)
+def _columns(df: DataFrame) -> DataFrame:
+    """One row for each column of a one-row result."""
+    cells = [F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in df.columns]
+    return df.select(F.inline(F.array(*cells)))
 
 
-def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.value_quantiles(_obs(spark, tables_dir))
+def _figure(name: str, df: DataFrame, item: Column | str, value: str) -> DataFrame:
+    item = F.col(item) if isinstance(item, str) else item
+    when = [(F.col(c) if c in df.columns else F.lit(None)).cast("int").alias(c) for c in ("year", "month")]
+    defined = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
+    return df.select(F.lit(name).alias("figure"), item.cast("string").alias("item"), *when, defined.alias("value"))
 
 
 # ------------------------------------------------- DuckDB cross-check SQL
@@ -243,7 +294,7 @@ def _duck_above(w: str) -> str:
 
 def _duck_r(sxy: str, sxx: str, syy: str) -> str:
     r = f"{sxy} / nullif(sqrt({sxx} * {syy}), 0)"
-    return f"CASE WHEN {r} IS NOT NULL THEN least(greatest({r}, -1), 1) END"
+    return f"CASE WHEN NOT isnan({r}) THEN least(greatest({r}, -1), 1) END"
 
 
 KPI_SCORECARD_SQL = over_observations("""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
 import uuid
 from collections.abc import Callable, Sequence
@@ -19,6 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from monthgrid.config import work_dir
 
@@ -64,7 +66,7 @@ def _ready_path(root: str) -> str:
     return root + ".ready"
 
 
-#: Published folder per root.  A root already encodes the code and input
+#: Published folder and schema per root.  A root already encodes the code and input
 #: digests, and a published folder is never rewritten, so this cannot go stale.
 _PUBLISHED: dict[str, str] = {}
 
@@ -79,20 +81,27 @@ def read_stored(spark: SparkSession, root: str) -> DataFrame | None:
         if not rows:
             return None
         _PUBLISHED[root] = rows[0][0]
-    return spark.read.parquet(_PUBLISHED[root])
+    return _read(spark, _PUBLISHED[root])
+
+
+def _read(spark: SparkSession, published: str) -> DataFrame:
+    """Read a published table by its own schema: one without rows may have no file to tell it."""
+    target, schema = json.loads(published)
+    return spark.read.schema(StructType.fromJson(schema)).parquet(target)
 
 
 def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` under a fresh folder of ``root`` and point the ready marker at it."""
+    """Write ``df`` under a fresh folder of ``root`` and note the folder and its schema in the ready marker."""
     spark = df.sparkSession
     target = f"{root}/{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(_ready_path(root))
-    _PUBLISHED[root] = target
-    return target
+    published = json.dumps([target, df.schema.jsonValue()])
+    spark.createDataFrame([(published,)], "value string").coalesce(1).write.mode("overwrite").text(_ready_path(root))
+    _PUBLISHED[root] = published
+    return published
 
 
 def stored_table(
@@ -107,5 +116,4 @@ def stored_table(
     found = read_stored(spark, root)
     if found is not None:
         return found
-    target = publish(build(), root, partition_by)
-    return spark.read.parquet(target)
+    return _read(spark, publish(build(), root, partition_by))
