@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthgrid.llm.corpus import settled
+
 #: Verdict, host and path.  A rule holds for its host and all subdomains.
 Rule = tuple[str, str, str]
 
@@ -32,7 +34,7 @@ def reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     ``<level>_bound``: the mean of the beta posterior less ``z`` standard deviations.
     """
     hosts = outcomes.where("good is not null").groupBy("host").agg(F.count("*").alias("n"), F.count_if("good").alias("k"))
-    hosts = hosts.withColumn("domain", _last_labels(2)).withColumn("suffix", _last_labels(1))
+    hosts = settled(hosts.withColumn("domain", _last_labels(2)).withColumn("suffix", _last_labels(1)), "hosts")
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     total = suffixes.agg(F.sum("n"), F.sum("k")).first()
