@@ -119,7 +119,9 @@ class Words:
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.between = self.ids(BETWEEN)
+        #: Words by their ids: those seen lately, and those seen before; what isn't seen again is forgotten.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -128,8 +130,11 @@ class Words:
         # The tokenizer ignores case, but for special tokens.
         words = [WORD.findall(text if "<|" in text else text.encode().lower().decode()) for text in texts]
         if len(self.known) > self.limit:
-            self.known = {}
-        self._learn(list(set().union(*words).difference(self.known)))
+            self.older, self.known = self.known, {}
+        new = set().union(*words).difference(self.known)
+        again = new.intersection(self.older)
+        self.known |= {word: self.older[word] for word in again}
+        self._learn(list(new - again))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
     def _learn(self, words: list[str]) -> None:
