@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from monthgrid.llm.byte_pairs import vocabulary_path
 from monthgrid.llm.corpus import settled, slices, text_of
 
-#: The tokenizer drops white space and splits letters from points and commas, so such words can be encoded one by one.
-WORD = re.compile(r"[a-z]+(?=[.,])|[^ \t\n\r]+")
+#: Letters followed by signs.  The tokenizer drops white space and splits letters from signs, so both parts can be encoded by themselves.
+SIGNED = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]+)")
 #: Put between words that are encoded together; it always is a token of its own.
 BETWEEN = "\x01"
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -112,39 +112,45 @@ class Plan:
 
 
 class Words:
-    """Encodes texts word by word; ids are packed 32-bit numbers."""
+    """Encodes texts word by word; words are in UTF-8, ids are packed 32-bit numbers."""
 
-    def __init__(self, path: str, limit: int = 200_000) -> None:
+    def __init__(self, path: str, limit: int = 250_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.between = self.ids(BETWEEN)
         #: Words by their ids: those seen lately, and those seen before; what isn't seen again is forgotten.
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # The tokenizer ignores case, but for special tokens.
-        words = [WORD.findall(text if "<|" in text else text.encode().lower().decode()) for text in texts]
+        words = [(text.encode() if "<|" in text else text.encode().lower()).split() for text in texts]
         if len(self.known) > self.limit:
             self.older, self.known = self.known, {}
-        new = set().union(*words).difference(self.known)
+        signed = {word: SIGNED.fullmatch(word) for word in self._unknown(set().union(*words))}
+        self._learn(self._unknown({part for word, match in signed.items() for part in (match.groups() if match and b"<|" not in word else [word])}))
+        self.known |= {word: b"".join(map(self.known.__getitem__, match.groups())) for word, match in signed.items() if match and b"<|" not in word}
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+
+    def _unknown(self, words: set[bytes]) -> set[bytes]:
+        """The words never seen or forgotten; others become known again."""
+        new = words.difference(self.known)
         again = new.intersection(self.older)
         self.known |= {word: self.older[word] for word in again}
-        self._learn(list(new - again))
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        return new - again
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, new: set[bytes]) -> None:
         """Encode new words, many at a time."""
-        odd = [word for word in words if BETWEEN in word or "<|" in word]
-        self.known |= {word: self.ids(word).tobytes() for word in odd}
-        words = list(set(words).difference(odd)) if odd else words
-        for at in range(0, len(words), 1000):
-            some = words[at : at + 1000]
-            ids = self.ids(f" {BETWEEN} ".join(some))
+        odd = {word for word in new if BETWEEN.encode() in word or b"<|" in word}
+        self.known |= {word: self.ids(word.decode()).tobytes() for word in odd}
+        words = list(new - odd)
+        for at in range(0, len(words), 5000):
+            some = words[at : at + 5000]
+            ids = self.ids(f" {BETWEEN} ".encode().join(some).decode())
             ends = [*np.flatnonzero(ids == self.between[0]).tolist(), len(ids)]
             if len(self.between) != 1 or len(ends) != len(some):
                 raise ValueError("the tokenizer doesn't keep words apart")
