@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthgrid.functions import base_name, parse_cell
+from monthgrid.functions import base_name, parse_cell, strip_unicode
 
 #: File names containing these words are free-text yearly reports or merged
 #: copies; the completeness audit leaves them out (case-sensitive).
@@ -146,29 +146,84 @@ def version_changes(cells: DataFrame) -> DataFrame:
     ``value``, one row per recognised cell.  Versions of a document are the
     files of one folder whose names differ only in the version marker
     (``_v1``, ``_v2``, ..., ``versão final``); yearly reports and merged copies
-    are not versions.  Each cell is compared with the same cell in the latest
-    earlier version that has it (repeated labels within a file averaged
-    first), so the work
-    stays linear in the number of versions.  Emits cells that are filled,
-    cleared or changed from one version to the next.
+    are not versions.  Each version is compared with the one before it
+    (repeated labels within a file averaged first).  Emits cells that are
+    filled, cleared or changed, and those of indicators that the earlier
+    version lacks (added) or the later one (removed), typed or not.
     """
     family, rank = version_family(F.col("source"))
     versions = cells.where(audited_name(F.col("source"))).withColumn("family", family).withColumn("version", rank)
     per_cell = versions.groupBy("site_id", "family", "version", "source", "indicator", "month").agg(
         F.avg("value").alias("value")
     )
-    w = Window.partitionBy("site_id", "family", "indicator", "month").orderBy("version", "source")
-    prev = per_cell.select(
-        "*", F.lag("source").over(w).alias("previous_source"), F.lag("value").over(w).alias("previous_value")
-    ).where(F.col("previous_source").isNotNull())
+    in_order = Window.partitionBy("site_id", "family").orderBy("version", "source")
+    files = per_cell.select("site_id", "family", "version", "source").distinct().select(
+        "site_id", "family", "source",
+        F.lag("source").over(in_order).alias("_before"), F.lead("source").over(in_order).alias("_after"),
+    )
+    same_cell = Window.partitionBy("site_id", "family", "indicator", "month").orderBy("version", "source")
+    seen = per_cell.select(
+        "*", F.lag(F.struct("source", "value")).over(same_cell).alias("_last"), F.lead("source").over(same_cell).alias("_next")
+    ).join(files, ["site_id", "family", "source"])
+    compared = F.col("_last.source").eqNullSafe(F.col("_before"))
+    old, value = F.when(compared, F.col("_last.value")), F.col("value")
     change = (
-        F.when(F.col("previous_value").isNull() & F.col("value").isNotNull(), "filled")
-        .when(F.col("previous_value").isNotNull() & F.col("value").isNull(), "cleared")
-        .when(F.col("previous_value") != F.col("value"), "changed")
+        F.when(~compared, "added")
+        .when(old.isNull() & value.isNotNull(), "filled")
+        .when(old.isNotNull() & value.isNull(), "cleared")
+        .when(old != value, "changed")
     )
-    return prev.withColumn("change", change).where(F.col("change").isNotNull()).select(
-        "site_id", "family", "indicator", "month", "previous_source", "source", "previous_value", "value", "change"
+    nothing = F.lit(None).cast("double")
+
+    def row(previous_source: Column, source: Column, previous_value: Column, value: Column, change: Column) -> Column:
+        return F.struct(
+            previous_source.alias("previous_source"), source.alias("source"), previous_value.alias("previous_value"),
+            value.alias("value"), change.alias("change"),
+        )
+
+    gone = F.col("_after").isNotNull() & ~F.col("_next").eqNullSafe(F.col("_after"))
+    found = F.array(
+        F.when(F.col("_before").isNotNull(), row(F.col("_before"), F.col("source"), old, value, change)),
+        F.when(gone, row(F.col("source"), F.col("_after"), value, nothing, F.lit("removed"))),
     )
+    keys = ["site_id", "family", "indicator", "month"]
+    changes = seen.select(*keys, F.explode(found).alias("_c")).where(F.col("_c.change").isNotNull())
+    return changes.select(*keys, "_c.*")
+
+
+def entry_errors(recognised: DataFrame) -> DataFrame:
+    """Typed entries that loading drops or distorts, one row per cell.
+
+    ``recognised`` has ``site_id``, ``source``, ``year``, ``row_idx``,
+    ``indicator`` and ``cells``.  A month's cell is a problem if it is no
+    number (``text``), ``infinite``, ``negative`` or a ``fraction``, the first
+    that applies; blank cells and ``nan`` are none.  A ``total`` (month NULL)
+    is a typed yearly total, the 13th cell, that differs from the sum of the
+    months by over 0.001; without months, or with infinite ones, it isn't checked.
+    """
+    infinity = F.lit(float("inf"))
+    months = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda m: F.struct(
+        m.alias("month"), F.get("cells", m - 1).alias("raw"), parse_cell(F.get("cells", m - 1)).alias("value")
+    ))
+    rows = recognised.withColumn("_months", months).withColumn("_total", parse_cell(F.get("cells", F.lit(12))))
+
+    def problem(cell: Column) -> Column:
+        text, value = strip_unicode(cell["raw"]), cell["value"]
+        return (
+            F.when(value.isNull(), F.when((text != "") & (F.lower(text) != "nan"), "text"))
+            .when(F.abs(value) == infinity, "infinite")
+            .when(value < 0, "negative")
+            .when(value % 1 != 0, "fraction")
+        )
+
+    typed = F.transform("_months", lambda c: F.struct(c["month"].alias("month"), problem(c).alias("problem"), c["raw"].alias("raw")))
+    values = F.filter(F.transform("_months", lambda c: c["value"]), lambda v: v.isNotNull())
+    checked = (F.size(values) > 0) & ~F.exists(values, lambda v: F.abs(v) == infinity) & (F.abs("_total") != infinity)
+    wrong = checked & (F.abs(F.col("_total") - F.aggregate(values, F.lit(0.0), lambda a, v: a + v)) > 0.001)
+    total = F.struct(F.lit(None).cast("int").alias("month"), F.when(wrong, "total").alias("problem"), F.get("cells", F.lit(12)).alias("raw"))
+    keys = ["site_id", "source", "year", "row_idx"]
+    found = rows.select(*keys, "indicator", F.explode(F.concat(typed, F.array(total))).alias("_e"))
+    return found.where(F.col("_e.problem").isNotNull()).select(*keys, "_e.month", "indicator", "_e.problem", "_e.raw")
 
 
 def reporting_gaps(obs: DataFrame) -> DataFrame:

@@ -192,6 +192,13 @@ def version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.join(registered, "source", "left")
 
 
+def entry_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed entries of registered files that loading drops or distorts, for the sites to correct."""
+    registered = R.latest_registration(Tables(spark, tables_dir).manifest).select("source", "year")
+    recognised = classified_rows(spark, tables_dir).where(F.col("outcome") == "recognised")
+    return Q.entry_errors(recognised.join(registered, "source"))
+
+
 # ------------------------------------------------- DuckDB cross-check SQL
 # Each constant states in DuckDB SQL what the job of the same name returns,
 # over the input tables registered as views under their own names.
@@ -307,3 +314,24 @@ FROM sites s LEFT JOIN (
     SELECT site_id, period, count(DISTINCT indicator) AS n FROM obs WHERE value IS NOT NULL GROUP BY site_id, period)
   GROUP BY site_id) l ON l.site_id = s.site_id
 """)
+ENTRY_ERROR_REPORT_SQL = over_observations(f"""
+WITH typed AS (
+  SELECT site_id, source, year, row_idx, indicator, position, raw, s, {DUCKDB_PARSE_CELL} AS value FROM (
+    SELECT r.site_id, r.source, g.year, r.row_idx, r.indicator, p.position, r.cells[p.position] AS raw,
+           {DUCKDB_STRIP.format(x='r.cells[p.position]')} AS s
+    FROM classified r JOIN ({LATEST_REGISTRATION_SQL}) g ON g.source = r.source,
+         (SELECT range::INT AS position FROM range(1, 14)) p
+    WHERE r.outcome = 'recognised')),
+sums AS (
+  SELECT source, row_idx, sum(value) FILTER (WHERE position < 13) AS months,
+         bool_or(isinf(value)) AS infinite FROM typed GROUP BY source, row_idx)
+SELECT site_id, source, year, row_idx, position AS month, indicator, problem, raw FROM (
+  SELECT *, CASE WHEN value IS NULL THEN CASE WHEN s <> '' AND lower(s) <> 'nan' THEN 'text' END
+                 WHEN isinf(value) THEN 'infinite' WHEN value < 0 THEN 'negative'
+                 WHEN value <> trunc(value) THEN 'fraction' END AS problem
+  FROM typed WHERE position < 13) WHERE problem IS NOT NULL
+UNION ALL
+SELECT site_id, source, year, row_idx, NULL, indicator, 'total', raw
+FROM typed JOIN sums USING (source, row_idx)
+WHERE position = 13 AND NOT infinite AND abs(value - months) > 0.001
+""")

@@ -94,11 +94,6 @@ def area_share(spark: SparkSession, tables_dir: str, years: Sequence[int] = ())
     return M.area_share(_obs(spark, tables_dir, years=years))
 
 
-def _with_region(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
-    sites = Tables(spark, tables_dir).sites.select("site_id", "region")
-    return _obs(spark, tables_dir, years=years).join(sites, "site_id", "left")
-
-
 def area_share_by_region(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
     per_site = M.flows(_obs(spark, tables_dir, years=years)).groupBy("site_id", "area", "kind").agg(F.sum("value").alias("value"))
     sites = Tables(spark, tables_dir).sites.select("site_id", "region")
@@ -205,7 +200,12 @@ def seasonal_profile(spark: SparkSession, tables_dir: str, years: Sequence[int]
 
 
 def seasonal_profile_by_region(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
-    return SE.monthly_profile(_with_region(spark, tables_dir, years=years), by=("region", "indicator")).select(
+    """Mean of each indicator per calendar month and region; values are added up by site before the regions are joined."""
+    totals = _obs(spark, tables_dir, years=years).groupBy("site_id", "indicator", "month").agg(
+        F.sum("value").alias("total"), F.count("value").alias("n")
+    )
+    regions = Tables(spark, tables_dir).sites.select("site_id", "region")
+    return SE.profile_of_totals(totals.join(regions, "site_id", "left"), ["region", "indicator"]).select(
         "region", "indicator", "month", "mean", "n_values"
     )
 

@@ -6,6 +6,8 @@ the ``workbooks`` table and shared by every job below.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from monthgrid.operators import normalize as N
 from monthgrid.operators import quality as Q
 from monthgrid.operators import registrations as R
 from monthgrid.operators import uploads as U
-from monthgrid.plans.archive import observation_table
+from monthgrid.plans.archive import classified_rows, observation_table
 from monthgrid.sources import xlsx
 from monthgrid.sources.store import stored_table
 from monthgrid.sources.tables import Tables, table_path
@@ -86,6 +88,16 @@ def upsert_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select(*N.OBS_COLUMNS)
 
 
+def volume_revisions(spark: SparkSession, tables_dir: str, years: Sequence[int] = range(2021, 2028)) -> DataFrame:
+    """How the volume per area and year changed from one New Year to the next, as files arrived late or replaced others."""
+    t = Tables(spark, tables_dir)
+    recognised = F.col("outcome") == "recognised"
+    archive = U.file_volumes(classified_rows(spark, tables_dir).where(recognised), t.catalog, ["source"])
+    uploads = U.file_volumes(classified_landings(spark, tables_dir).where(recognised), t.catalog, LANDING)
+    accepted = t.workbooks.where(R.valid_year(F.col("year"))).select(*LANDING, "year")
+    return U.volume_revisions(archive, uploads, t.manifest.select("source", "registered_at", "year"), accepted, years)
+
+
 def audit_upload_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completeness of each uploaded file's latest landing, with errors for unreadable files."""
     t = Tables(spark, tables_dir)

@@ -170,7 +170,9 @@ def test_version_changes_compare_consecutive_versions_only(spark):
     )
     assert got == [
         ("rmi_2024_v1.xlsx", "rmi_2024_v2.xlsx", 1, "changed"),
-        ("rmi_2024_v2.xlsx", "RMI 2024 versão final.xlsx", 2, "cleared"),
+        ("rmi_2024_v1.xlsx", "rmi_2024_v2.xlsx", 2, "added"),
+        ("rmi_2024_v10.xlsx", "RMI 2024 versão final.xlsx", 2, "added"),
+        ("rmi_2024_v2.xlsx", "rmi_2024_v10.xlsx", 2, "removed"),
     ]
 
 
@@ -182,3 +184,21 @@ def test_reporting_gaps_are_runs_of_missing_months(spark):
     got = sorted((r["period"].year, r["period"].month, r["gap_start"].month, r["gap_months"])
                  for r in Q.reporting_gaps(o).collect())
     assert got == [(2023, 12, 12, 2), (2024, 1, 12, 2), (2024, 3, 3, 1), (2024, 5, 5, 1)]
+
+
+def test_entry_errors(spark):
+    from monthgrid.operators import quality as Q
+
+    blank = [None] * 12
+    rows = [
+        (1, "f", 2024, 0, "a", ["1,5", " nan ", "-inf", "-2", "2.5", "3.0", "-0", "", "12d"]),
+        (1, "f", 2024, 1, "a", ["1", "2", *blank[2:], "4"]),
+        (1, "f", 2024, 2, "a", ["1", "2", *blank[2:], "3.0005", "x"]),
+        (1, "f", 2024, 3, "a", [*blank, "4"]),
+        (1, "f", 2024, 4, "a", ["inf", *blank[1:], "4"]),
+    ]
+    cells = spark.createDataFrame(rows, "site_id long, source string, year int, row_idx int, indicator string, cells array<string>")
+    assert {(r.row_idx, r.month, r.problem, r.raw) for r in Q.entry_errors(cells).collect()} == {
+        (0, 1, "text", "1,5"), (0, 3, "infinite", "-inf"), (0, 4, "negative", "-2"), (0, 5, "fraction", "2.5"), (0, 9, "text", "12d"),
+        (1, None, "total", "4"), (4, 1, "infinite", "inf"),
+    }

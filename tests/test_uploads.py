@@ -3,7 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from monthgrid.operators import uploads as U
@@ -90,3 +97,28 @@ def test_audit_upload_completeness(spark):
         "d.xlsx": (13, None, None, None, "unreadable"),
         "e.xlsx": (13, 0, 0, 0, "empty"),
     }
+
+
+def test_volume_revisions_equal_reloads_of_what_was_there(spark, sf0001):
+    """For each New Year: load only what had been registered or had landed by then."""
+    found = {(r.as_of.year, r.area, r.year): r for r in uploads.volume_revisions(spark, sf0001).collect()}
+    read = {name: pd.read_parquet(f"{sf0001}/{name}.parquet") for name in ("sheet_rows", "manifest", "workbooks")}
+    expected = {}
+    for year in (2022, 2024, 2026):
+        known = {name: t[t[time] < pd.Timestamp(year, 1, 1)] for name, t, time in (
+            ("manifest", read["manifest"], "registered_at"), ("workbooks", read["workbooks"], "landed_at"))}
+        folder = tempfile.mkdtemp(prefix="monthgrid-known-")
+        for name in os.listdir(sf0001):
+            if name not in ("manifest.parquet", "workbooks.parquet"):
+                os.symlink(f"{sf0001}/{name}", f"{folder}/{name}")
+        for name, t in known.items():
+            schema = pq.read_schema(f"{sf0001}/{name}.parquet").remove_metadata()
+            pq.write_table(pa.Table.from_pandas(t, schema=schema, preserve_index=False), f"{folder}/{name}.parquet")
+        flow = uploads.upsert_uploads(spark, folder).where("kind = 'flow'").toPandas()
+        flow["value"] = flow["value"].where(np.isfinite(flow["value"]))
+        for (area, own), rows in flow.groupby(["area", "year"]):
+            expected[year, area, own] = (rows["source"].nunique(), rows["value"].sum())
+    assert {k: (r.n_sources, pytest.approx(r.volume or 0)) for k, r in found.items() if k[0] in (2022, 2024, 2026)} == expected
+    for (as_of, area, year), r in found.items():
+        before = found.get((as_of - 1, area, year))
+        assert r.change == (None if before is None or None in (r.volume, before.volume) else r.volume - before.volume)
