@@ -12,11 +12,19 @@ from monthgrid.config import scratch_path, ship_package
 
 #: Rows turned into Python strings at a time.
 ROWS = 512
+#: Bytes sent to a Python worker at a time.  Every worker and its executor hold a few such batches beside the heap.
+BATCH_BYTES = "8m"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Texts are long, so the usual 64 MB batches would take a good part of an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
     ship_package(spark)
+    _small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -26,6 +34,7 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     Later steps may then read it several times and see the same rows each
     time, also when executors are lost.  The files can be expired by age.
     """
+    _small_batches(df.sparkSession)
     path = scratch_path(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
