@@ -1,12 +1,14 @@
 """Jobs over uploaded workbooks: decoding, validation, folding into the archive.
 
-The decoded landings and their classified rows are stored once per version of
-the ``workbooks`` table and shared by every job below.
+The decoded landings and their classified rows are stored and shared by every
+job below.  When files have been uploaded since, only those are decoded and
+classified.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,31 +20,42 @@ from monthgrid.operators import registrations as R
 from monthgrid.operators import uploads as U
 from monthgrid.plans.archive import classified_rows, observation_table
 from monthgrid.sources import xlsx
-from monthgrid.sources.store import stored_table
+from monthgrid.sources.store import stored_parts, stored_table
 from monthgrid.sources.tables import Tables, table_path
 
 LANDING = U.LANDING
 
 
-def decoded_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored: grid rows and status rows of every landing."""
+def decoded_parts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Stored: grid rows and status rows of every landing, in parts by when they were first seen.
+
+    A landing is known by its file name and time, and is decoded once.
+    """
     tune_session(spark)
     wb = Tables(spark, tables_dir).workbooks
-    return stored_table(spark, "decoded_workbooks", [table_path(tables_dir, "workbooks")],
-                        lambda: xlsx.decode_workbooks(wb))
+    return stored_parts(spark, "decoded_workbooks", table_path(tables_dir, "workbooks"), wb, LANDING,
+                        xlsx.decode_workbooks)
+
+
+def decoded_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid rows and status rows of every landing."""
+    return reduce(DataFrame.unionByName, decoded_parts(spark, tables_dir).values())
 
 
 def classified_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored: the kept (non-blank, non-title, non-section) rows of every landing, classified."""
-    def build() -> DataFrame:
-        t = Tables(spark, tables_dir)
-        grid = xlsx.grid_rows(decoded_landings(spark, tables_dir))
-        rows = N.classify_rows(grid, N.Layout.from_rules(t.layout_rules), t.aliases, keys=LANDING,
+    """The kept (non-blank, non-title, non-section) rows of every landing, classified; stored for each decoded part."""
+    t = Tables(spark, tables_dir)
+
+    def build(decoded: DataFrame) -> DataFrame:
+        rows = N.classify_rows(xlsx.grid_rows(decoded), N.Layout.from_rules(t.layout_rules), t.aliases, keys=LANDING,
                                keep_skipped=False)
         return rows.select(*LANDING, "row_idx", "cells", "outcome", "resolved_label", "indicator")
 
-    inputs = [table_path(tables_dir, n) for n in ("workbooks", "aliases", "layout_rules")]
-    return stored_table(spark, "classified_workbooks", inputs, build)
+    settings = [table_path(tables_dir, n) for n in ("aliases", "layout_rules")]
+    return reduce(DataFrame.unionByName, [
+        stored_table(spark, "classified_workbooks", [folder, *settings], partial(build, part))
+        for folder, part in decoded_parts(spark, tables_dir).items()
+    ])
 
 
 def _status(spark: SparkSession, tables_dir: str) -> DataFrame:

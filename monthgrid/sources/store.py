@@ -99,11 +99,15 @@ def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     published = json.dumps([target, df.schema.jsonValue()])
-    spark.createDataFrame([(published,)], "value string").coalesce(1).write.mode("overwrite").text(_ready_path(root))
+    _mark(spark, root, published)
     _PUBLISHED[root] = published
     return published
 
 
+def _mark(spark: SparkSession, root: str, note: str) -> None:
+    spark.createDataFrame([(note,)], "value string").coalesce(1).write.mode("overwrite").text(_ready_path(root))
+
+
 def stored_table(
     spark: SparkSession,
     name: str,
@@ -117,3 +121,43 @@ def stored_table(
     if found is not None:
         return found
     return _read(spark, publish(build(), root, partition_by))
+
+
+#: A table stored in this many parts is rewritten as one.
+MAX_PARTS = 20
+
+
+def stored_parts(
+    spark: SparkSession, name: str, path: str, rows: DataFrame, keys: Sequence[str], build: Callable[[DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """The stored parts, by folder, that together hold ``build(rows)``, for an input table that grows.
+
+    ``path`` is the input table's path, ``rows`` its rows and ``keys`` what tells
+    them apart; ``build`` must return each row's keys.  When the input has
+    changed, only rows with new keys are built, as one more part.  If rows have
+    gone from the input, all are built again.
+    """
+    root = f"{work_dir(spark)}/monthgrid/tables/{name}/{hashlib.sha1(f'{code_fingerprint()}{path}'.encode()).hexdigest()}"
+    digest, keys = input_digest(spark, [path]), list(keys)
+    try:
+        notes = spark.read.text(_ready_path(root)).collect()
+    except AnalysisException:
+        notes = []
+    before, parts = json.loads(notes[0][0]) if notes else (None, [])
+    if before != digest:
+        if parts:
+            built = _union(spark, parts).select(*keys).distinct()
+            if built.join(rows, keys, "left_anti").isEmpty():
+                rows = rows.join(built, keys, "left_anti")
+            else:
+                parts = []
+        if not parts or not rows.select(*keys).isEmpty():
+            parts = [*parts, publish(build(rows), f"{root}/{digest}")]
+        if len(parts) > MAX_PARTS:
+            parts = [publish(_union(spark, parts), f"{root}/{digest}-whole")]
+        _mark(spark, root, json.dumps([digest, parts]))
+    return {json.loads(part)[0]: _read(spark, part) for part in parts}
+
+
+def _union(spark: SparkSession, parts: Sequence[str]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, [_read(spark, part) for part in parts])

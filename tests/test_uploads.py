@@ -75,6 +75,31 @@ def test_upsert_replaces_by_name(spark):
     assert archive.consolidate_archive(spark, d).select("source").distinct().count() == 2
 
 
+def _landings(spark, folder):
+    """The landings in each stored part, in order of decoding."""
+    parts = uploads.decoded_parts(spark, folder).values()
+    return [sorted((r.source[-6:], r.landed_at.day) for r in p.where("record = 'status'").collect()) for p in parts]
+
+
+def test_only_new_landings_are_decoded(spark):
+    folder = _tables()
+    path = f"{folder}/workbooks.parquet"
+    first = [("a.xlsx", 11), ("a.xlsx", 12), ("b.xlsx", 11), ("c.xlsx", 11), ("d.xlsx", 13), ("e.xlsx", 13)]
+    uploads.upload_status(spark, folder)
+    landed = pq.read_table(path)
+    content = simple_workbook([("Atendimento familiar", [50])])
+    new = pa.Table.from_pylist([{"source": "s1/2024/b.xlsx", "site_id": 1, "year": 2024, "landed_at": T0 + dt.timedelta(days=5), "content": content}], landed.schema)
+    pq.write_table(pa.concat_tables([landed, new]), path)
+    spark.catalog.refreshByPath(path)
+    assert _landings(spark, folder) == [first, [("b.xlsx", 15)]]
+    values = uploads.upsert_uploads(spark, folder).where("source like '%b.xlsx' and value is not null").collect()
+    assert [(r.month, r.value) for r in values] == [(1, 50.0)]
+
+    pq.write_table(landed.slice(1), path)  # a landing is gone: all are decoded again
+    spark.catalog.refreshByPath(path)
+    assert _landings(spark, folder) == [first[1:]]
+
+
 def test_upsert_replay_changes_nothing(spark):
     d = _tables()
     t_obs = archive.observation_table(spark, d)
