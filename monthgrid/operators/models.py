@@ -77,28 +77,41 @@ def impute_months(obs: DataFrame, sites: DataFrame) -> DataFrame:
     indicator and year (else of the same site and indicator over all years),
     and index is the month's mean ratio to the level over the sites of the same
     region (else over all sites) for that indicator.  Filled values are kept.
+
+    Levels and indices come from sums per site and month; only observations
+    without a value are joined to them.
     """
     # A NULL region is its own group; a sentinel key makes that a plain equi-join.
-    region_key = F.coalesce(F.col("region"), F.lit("\u0000"))
-    o = obs.join(sites.select("site_id", "region"), "site_id", "left").withColumn("_rk", region_key)
-    sy = o.groupBy("site_id", "indicator", "year").agg(F.avg(fit_value()).alias("_lvl_y"))
-    s_all = o.groupBy("site_id", "indicator").agg(F.avg(fit_value()).alias("_lvl_all"))
-    ratio = o.join(sy, ["site_id", "indicator", "year"]).where(
-        finite(F.col("value")) & (F.col("_lvl_y") != 0)
-    ).withColumn("_r", F.col("value") / F.col("_lvl_y"))
-    idx_region = ratio.groupBy("_rk", "indicator", "month").agg(F.avg("_r").alias("_idx_r"))
-    idx_all = ratio.groupBy("indicator", "month").agg(F.avg("_r").alias("_idx_a"))
-    joined = (
-        o.join(sy, ["site_id", "indicator", "year"], "left")
-        .join(s_all, ["site_id", "indicator"], "left")
-        .join(idx_region, ["_rk", "indicator", "month"], "left")
-        # At most (indicators x 12) rows, bounded by the alias configuration.
-        .join(F.broadcast(idx_all), ["indicator", "month"], "left")
+    region_key = F.coalesce(F.max("region"), F.lit("\u0000"))
+    regions = sites.groupBy("site_id").agg(region_key.alias("_rk"))
+    monthly = obs.groupBy("site_id", "indicator", "year", "month").agg(
+        F.sum(fit_value()).alias("_sum"), F.count(fit_value()).alias("_n")
+    )
+    mean = F.try_divide(F.sum("_sum"), F.sum("_n"))
+    by_year = monthly.groupBy("site_id", "indicator", "year").agg(mean.alias("_lvl_y"))
+    by_site = monthly.groupBy("site_id", "indicator").agg(mean.alias("_lvl_all"))
+    ratios = (
+        monthly.join(by_year, ["site_id", "indicator", "year"]).where((F.col("_n") > 0) & (F.col("_lvl_y") != 0))
+        .groupBy("site_id", "indicator", "month")
+        .agg(F.sum(F.col("_sum") / F.col("_lvl_y")).alias("_sum"), F.sum("_n").alias("_n"))
+        .join(regions, "site_id", "left").fillna("\u0000", "_rk")
     )
+    idx_region = ratios.groupBy("_rk", "indicator", "month").agg(mean.alias("_idx_r"))
+    idx_all = ratios.groupBy("indicator", "month").agg(mean.alias("_idx_a"))
     level = F.coalesce(F.col("_lvl_y"), F.col("_lvl_all"))
     index = F.coalesce(F.col("_idx_r"), F.col("_idx_a"), F.lit(1.0))
-    estimate = F.when(F.col("value").isNull(), level * index)
-    return joined.select(
+    missing = (
+        obs.where("value is null")
+        .join(regions, "site_id", "left").fillna("\u0000", "_rk")
+        .join(by_year, ["site_id", "indicator", "year"], "left")
+        .join(by_site, ["site_id", "indicator"], "left")
+        .join(idx_region, ["_rk", "indicator", "month"], "left")
+        .join(idx_all, ["indicator", "month"], "left")
+        .select(*obs.columns, (level * index).alias("estimate"))
+    )
+    filled = obs.where("value is not null").withColumn("estimate", F.lit(None).cast("double"))
+    estimate = F.col("estimate")
+    return filled.unionByName(missing).select(
         "site_id", "source", "year", "month", "period", "indicator", "kind", "value",
         estimate.alias("estimate"), (F.col("value").isNull() & estimate.isNotNull()).alias("is_estimate"),
         F.coalesce(F.col("value"), estimate).alias("filled_value"),

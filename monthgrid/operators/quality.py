@@ -27,27 +27,26 @@ def filled_cells(cells: Column) -> Column:
     return F.size(F.filter(parsed, lambda v: v.isNotNull()))
 
 
-def file_fill_counts(classified: DataFrame, keys=("source",)) -> DataFrame:
+def file_fill_counts(classified: DataFrame, keys=("source",), constant=()) -> DataFrame:
     """Per file: recognised rows, distinct indicators, filled and missing cells.
 
-    Files with rows but none recognised get zeros.
+    Files with rows but none recognised get zeros.  ``constant`` names columns
+    that are the same in all rows of a file and are kept.
     """
     keys = list(keys)
     rec = F.col("outcome") == "recognised"
     return classified.groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in constant],
         F.count_if(rec).alias("n_recognised"),
         F.count_distinct(F.when(rec, F.col("indicator"))).alias("n_indicators"),
         F.coalesce(F.sum(F.when(rec, filled_cells(F.col("cells")))), F.lit(0)).cast("long").alias("n_filled"),
     ).withColumn("n_missing", F.col("n_recognised") * 12 - F.col("n_filled"))
 
 
-def archive_completeness(classified: DataFrame, sites: DataFrame) -> DataFrame:
-    """Completeness of every audited archive file, registered or not.
-
-    ``sites`` maps each source to its ``site_id``.
-    """
-    counts = file_fill_counts(classified.where(audited_name(F.col("source"))))
-    return counts.join(sites, "source").select(
+def archive_completeness(classified: DataFrame) -> DataFrame:
+    """Completeness of every audited archive file, registered or not."""
+    counts = file_fill_counts(classified.where(audited_name(F.col("source"))), constant=["site_id"])
+    return counts.select(
         "source", "site_id", "n_indicators", "n_filled", "n_missing",
         F.when(F.col("n_recognised") == 0, F.lit("empty")).alias("error"),
     )

@@ -121,15 +121,12 @@ def unknown_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_archive_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicators, filled and missing cells of every audited archive file."""
-    classified = classified_rows(spark, tables_dir)
-    sites = classified.select("source", "site_id").distinct()
-    return Q.archive_completeness(classified, sites)
+    return Q.archive_completeness(classified_rows(spark, tables_dir))
 
 
 def select_best_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fullest registered file per site and year."""
-    classified = classified_rows(spark, tables_dir)
-    counts = Q.file_fill_counts(classified).join(classified.select("source", "site_id").distinct(), "source")
+    counts = Q.file_fill_counts(classified_rows(spark, tables_dir), constant=["site_id"])
     registered = R.latest_registration(Tables(spark, tables_dir).manifest)
     return Q.select_best_version(counts, registered)
 
