@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache, partial
 from hashlib import blake2b
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,18 +26,29 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
-#: What each kind looks like; a check follows.
+#: What each kind looks like, surest first; a check follows.  A number that is found ends those beside it.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
+    "address": r"(?<![\d.+])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "date": r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![/-]?\d)",
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![ -]?\d)",
+    # In one piece or in the groups printed on cards, of which the first is no year.
+    "card": r"(?<![\d+])(?:\d{13,19}|(?!19|20)\d{4}(?:([ -])\d{4}\1\d{4}\1\d{4}|([ -])\d{6}\2\d{4,5}))(?!\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}(?!\d)|(?<![\d(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
 }
-ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-#: All kinds but e-mail addresses have one.
-DIGIT = re.compile(r"[0-9]")
+FORMS = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
+#: All kinds but e-mail addresses lie within such a run.
+NUMBERS = re.compile(r"[0-9+(][0-9 ()./+-]{6,}")
+GROUP = re.compile(r"[0-9]+")
+#: Numbers that may hold a card number in other groups.
+CARD_RUN = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,}")
+#: The start of a phone number: what follows belongs to it.
+PHONE_START = re.compile(r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?\Z")
+#: Digits of phone numbers, with the country's code, where all have the same number.
+PHONE_DIGITS = {"1": 11, "7": 11, "31": 11, "33": 11, "34": 11, "41": 11, "44": 12, "48": 11, "52": 12, "61": 11, "91": 12, "351": 12}
+
+#: Start, end, kind and pseudonym.
+Found = tuple[int, int, str, str]
 
 
 def permuted(value: int, size: int, key: bytes, kind: str) -> int:
@@ -153,16 +165,87 @@ def _pseudonym(kind: str, text: str, key: bytes) -> str | None:
 
 def pseudonymised(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with pseudonyms, and the kinds that were replaced."""
-    kinds: list[str] = []
-
-    def replaced(match: re.Match[str]) -> str:
-        new = _pseudonym(match.lastgroup, match[0], key)
-        if new is None:
-            return match[0]
-        kinds.append(match.lastgroup)
-        return new
-
-    return (ANY.sub(replaced, text) if DIGIT.search(text) or "@" in text else text), kinds
+    found = list(_matching("email", text, 0, len(text), key)) if "@" in text else []
+    numbers = [run.span() for free in _free(found, 0, len(text)) for run in NUMBERS.finditer(text, *free)]
+    for start, end in numbers:
+        inside: list[Found] = []
+        for search in SEARCHES:
+            inside = sorted(inside + [f for free in _free(inside, start, end) for f in search(text, *free, key)])
+        found += inside
+    found.sort()
+    pieces, at = [], 0
+    for start, end, _, new in found:
+        pieces += text[at:start], new
+        at = end
+    return "".join([*pieces, text[at:]]), [kind for _, _, kind, _ in found]
+
+
+def _free(found: list[Found], start: int, end: int) -> list[tuple[int, int]]:
+    """What lies between the sorted ``found``."""
+    return list(zip([start, *(f[1] for f in found)], [*(f[0] for f in found), end], strict=True))
+
+
+def _matching(kind: str, text: str, start: int, end: int, key: bytes) -> Iterator[Found]:
+    """What has the form of ``kind`` and passes its check; after a failed one the search goes on at the next character."""
+    while match := FORMS[kind].search(text, start, end):
+        a, b = match.span()
+        if kind == "phone":
+            b = a + _phone_length(match[0])
+        of_phone = kind in ("address", "date", "social") and PHONE_START.search(text, max(a - 12, 0), a)
+        new = None if of_phone else _pseudonym(kind, text[a:b], key)
+        if new is not None:
+            yield a, b, kind, new
+        start = a + 1 if new is None else b
+
+
+def _phone_length(text: str) -> int:
+    """Where a phone number ends that other numbers may follow.
+
+    It has its country's number of digits, if that is known.  Otherwise it ends at a
+    space after a group set off by another sign or after a long group, and never
+    has more than 15 digits.
+    """
+    if text[0] != "+":
+        return len(text)
+    groups = [g for g in GROUP.finditer(text) if text[g.start() - 1 : g.end() + 1] != "(0)"]
+    ends = list(zip(accumulate(len(g[0]) for g in groups), groups, strict=True))
+    whole = next((n for code, n in PHONE_DIGITS.items() if text.startswith(code, 1)), 0)
+    for digits, group in ends:
+        if digits == whole:
+            return group.end()
+    for digits, group in ends:
+        if digits >= 10 and text[group.end() : group.end() + 1] == " " and (text[group.start() - 1] in ".-" or len(group[0]) >= 7):
+            return group.end()
+    return max((group.end() for digits, group in ends if 8 <= digits <= 15), default=len(text))
+
+
+def _grouped_cards(text: str, start: int, end: int, key: bytes) -> Iterator[Found]:
+    """Card numbers in unusual groups: the longest parts of a run of numbers that pass the check.
+
+    A part may start and end at any number if it has up to three groups, or groups of
+    four.  In smaller groups any row of numbers would do, so only the run's end is tried.
+    """
+    for run in CARD_RUN.finditer(text, start, end):
+        groups = [g.span() for g in GROUP.finditer(text, *run.span())]
+        parts = []
+        for i, (a, _) in enumerate(groups):
+            sizes: list[int] = []
+            for j, (c, b) in enumerate(groups[i:], i):
+                sizes.append(b - c)
+                if sum(sizes) > 19:
+                    break
+                last = j == len(groups) - 1 and (i == 0 or sum(sizes) + groups[i - 1][1] - groups[i - 1][0] > 19)
+                if sum(sizes) >= 13 and (last or len(sizes) <= 3 or {*sizes[:-1]} == {4}):
+                    parts.append((-sum(sizes), a, b))
+        taken: list[tuple[int, int]] = []
+        for _, a, b in sorted(parts):
+            if all(b <= c or d <= a for c, d in taken) and (new := _pseudonym("card", text[a:b], key)) is not None:
+                taken.append((a, b))
+                yield a, b, "card", new
+
+
+#: In this order; each searches what the ones before it left.
+SEARCHES = (*(partial(_matching, kind) for kind in PATTERNS if kind != "email"), _grouped_cards)
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:

@@ -71,6 +71,19 @@ def test_what_fails_its_check_stays():
     assert pseudonymised(text, b"key") == (text, [])
 
 
+def test_personal_data_beside_other_numbers():
+    # All personal data here is made up for the test.
+    values = {"card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "41111111 11111111"], "phone": ["+1 (826) 555-4081", "+44 20 7946 0958", "+420777123456"], "address": ["190.137.223.20"]}
+    for kind, texts in values.items():
+        for value in texts:
+            alone, _ = pseudonymised(value, b"key")
+            assert alone != value
+            for form in ("{} 12/27", "order 12 {}", "{} 2024", "7 {} 123", "{}, 5"):
+                assert pseudonymised(form.format(value), b"key") == (form.format(alone), [kind]), (form, value)
+    both = [pseudonymised(v, b"key")[0] for v in ("+1 (826) 555-4081", "190.137.223.20", "4111111111111111")]
+    assert pseudonymised("+1 (826) 555-4081 190.137.223.20 4111111111111111", b"key") == (" ".join(both), ["phone", "address", "card"])
+
+
 def test_pseudonyms_for_a_table(spark):
     found = replace_personal_data(documents(spark, [*numbered(), (1000, "mail me.1@x.example")]), b"k").collect()
     assert sum(r.text is None for r in found) == 2
