@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from monthgrid.llm.personal_data import luhn, permuted, pseudonymised, replace_personal_data
 from monthgrid.llm.quality import fit, score
 from monthgrid.llm.queries import RULES, document_quality
-from monthgrid.llm.url_reputation import judge_pages
+from monthgrid.llm.url_reputation import domain_and_suffix, judge_pages
 from monthgrid.llm.vector_search import search
 from tests.llm.corpora import documents, numbered
 
@@ -103,6 +103,22 @@ def test_page_verdicts(spark):
     assert {r.verdict for r in judge_pages(pages, nothing).collect()} == {"allow"}
 
 
+def test_hosts_of_unjudged_domains(spark):
+    bad = [(f"www.b{n}.xyz", n == 0) for n in range(20) for _ in range(20)] + [("hot.co.uk", False)] * 3000
+    good = [(f"www.g{n}.{suffix}", n > 0) for suffix in ("com", "co.uk") for n in range(20) for _ in range(20)]
+    expected = {"new.xyz": "block", "a.new.com": "allow", "new.com:8080": "allow", "new.co.uk": "allow", "a.hot.co.uk": "block", "new.museum": "allow"}
+    pages = spark.createDataFrame([(n, f"http://{host}/") for n, host in enumerate(expected)], "page_id long, url string")
+    found = judge_pages(pages, spark.createDataFrame(bad + good, "host string, good boolean")).collect()
+    assert {r.host: r.verdict for r in found} == expected
+    assert all(r.bound is not None for r in found)
+
+
+def test_registered_domains(spark):
+    expected = {"a.b.example.com": ("example.com", "com"), "a.shop.co.uk": ("shop.co.uk", "co.uk"), "shop.com.br:80": ("shop.com.br", "com.br"), "co.uk": ("co.uk", "uk"), "localhost": ("localhost", "localhost"), "": ("", ""), "10.1.2.3": ("10.1.2.3", "0.0.0.0")}
+    hosts = spark.createDataFrame([(h,) for h in expected], "host string")
+    assert {r[0]: (r[1], r[2]) for r in hosts.select("host", *domain_and_suffix(F.col("host"))).collect()} == expected
+
+
 def test_pipeline(spark, sf0001):
     import corpus_pipeline
 
