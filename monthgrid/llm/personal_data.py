@@ -30,11 +30,13 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": r"(?<![\d.+])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
-    "date": r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![/-]?\d)",
+    "date": r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d?[/.]\d\d?[/.]\d{4})(?![/-]?\d)",
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     # In one piece or in the groups printed on cards, of which the first is no year.
     "card": r"(?<![\d+])(?:\d{13,19}|(?!19|20)\d{4}(?:([ -])\d{4}\1\d{4}\1\d{4}|([ -])\d{6}\2\d{4,5}))(?!\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}(?!\d)|(?<![\d(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}(?!\d)|(?<![\d(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+    # Three groups; with spaces only those that an area and an exchange may have.
+    r"|(?<![\d+(])(?<!\d[.-])(?:1[ .-])?(?:\d{3}([.-])\d{3}\1\d{4}|[2-9]\d\d [2-9]\d\d \d{4})(?![.-]?\d)",
 }
 FORMS = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
 #: All kinds but e-mail addresses lie within such a run.
@@ -98,7 +100,7 @@ def _card(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    country = re.match(r"\+\d{1,3}(?=[ .(-])", text)  # stays when it is set apart
+    country = re.match(r"(?:\+\d{1,3}|1)(?=[ .(-])", text)  # stays when it is set apart
     at = country.end() if country else 0
     return text[:at] + _digits(text[at:], key, "phone")
 
@@ -111,15 +113,30 @@ def _address(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    order = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
-    year, month, day = (int(text[a:b]) for a, b in (((0, 4), (5, 7), (8, 10)) if text[4] == "-" else ((6, 10), (3, 5), (0, 2))))
+    """Reads the day first in dates with slashes or points, or the month if only that gives a date.
+
+    Days up to the 12th and later ones are permuted among themselves, so that the
+    pseudonym is read in the same order.
+    """
+    a, b, c = parts = GROUP.findall(text)
+    orders = ["ymd"] if len(a) == 4 else ["dmy", "mdy"]
+    order, own = next(((o, day) for o in orders if (day := _day(dict(zip(o, map(int, parts), strict=True))))), ("", None))
+    if own is None or not FIRST_DAY <= own.toordinal() <= LAST_DAY:
+        return None
+    new = own
+    while new is own or (new.day > 12) != (own.day > 12):
+        new = date.fromordinal(FIRST_DAY + permuted(new.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
+    width = min(len(a), len(b), 2)  # 1: without leading zeros
+    values = {"y": f"{new.year}", "m": f"{new.month:0{width}d}", "d": f"{new.day:0{width}d}"}
+    filled = iter(order)
+    return GROUP.sub(lambda _: values[next(filled)], text)
+
+
+def _day(parts: dict[str, int]) -> date | None:
     try:
-        own = date(year, month, day).toordinal()
+        return date(parts["y"], parts["m"], parts["d"])
     except ValueError:
         return None
-    if not FIRST_DAY <= own <= LAST_DAY:
-        return None
-    return date.fromordinal(FIRST_DAY + permuted(own - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")).strftime(order)
 
 
 def _social(text: str, key: bytes) -> str | None:

@@ -84,6 +84,23 @@ def test_personal_data_beside_other_numbers():
     assert pseudonymised("+1 (826) 555-4081 190.137.223.20 4111111111111111", b"key") == (" ".join(both), ["phone", "address", "card"])
 
 
+def test_forms_of_dates_and_phone_numbers():
+    # All personal data here is made up for the test.
+    def new(text):
+        return pseudonymised(text, b"key")[0]
+
+    year, month, day = new("2020-03-25").split("-")
+    assert (new("03/25/2020"), new("25.03.2020")) == (f"{month}/{day}/{year}", f"{day}.{month}.{year}") and int(day) > 12
+    year, month, day = map(int, new("2020-05-03").split("-"))
+    assert (new("3/5/2020"), new("03/05/2020")) == (f"{day}/{month}/{year}", f"{day:02d}/{month:02d}/{year}") and day <= 12
+    digits = re.sub(r"\D", "", new("(415) 555-0123"))
+    area, exchange, line = digits[:3], digits[3:6], digits[6:]
+    for form in ("{}-{}-{}", "{}.{}.{}", "{} {} {}", "1-{}-{}-{}", "call {}-{}-{} 2024", "{}-{}-{}."):
+        assert pseudonymised(form.format("415", "555", "0123"), b"key") == (form.format(area, exchange, line), ["phone"])
+    for text in ("13/13/2020", "1.2.3.2020", "3/5/20201", "12-415-555-0123", "415-555-01234", "100 200 3000"):
+        assert pseudonymised(text, b"key") == (text, [])
+
+
 def test_pseudonyms_for_a_table(spark):
     found = replace_personal_data(documents(spark, [*numbered(), (1000, "mail me.1@x.example")]), b"k").collect()
     assert sum(r.text is None for r in found) == 2
