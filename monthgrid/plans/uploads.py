@@ -29,11 +29,11 @@ LANDING = U.LANDING
 def decoded_parts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Stored: grid rows and status rows of every landing, in parts by when they were first seen.
 
-    A landing is known by its file name and time, and is decoded once.
+    A landing is known by its file name, time and content, and is decoded once.
     """
     tune_session(spark)
-    wb = Tables(spark, tables_dir).workbooks
-    return stored_parts(spark, "decoded_workbooks", table_path(tables_dir, "workbooks"), wb, LANDING,
+    wb = Tables(spark, tables_dir).workbooks.withColumn("digest", xlsx.content_digest(F.col("content")))
+    return stored_parts(spark, "decoded_workbooks", table_path(tables_dir, "workbooks"), wb, LANDING, "digest",
                         xlsx.decode_workbooks)
 
 

@@ -128,14 +128,15 @@ MAX_PARTS = 20
 
 
 def stored_parts(
-    spark: SparkSession, name: str, path: str, rows: DataFrame, keys: Sequence[str], build: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, name: str, path: str, rows: DataFrame, keys: Sequence[str], version: str, build: Callable[[DataFrame], DataFrame]
 ) -> dict[str, DataFrame]:
     """The stored parts, by folder, that together hold ``build(rows)``, for an input table that grows.
 
-    ``path`` is the input table's path, ``rows`` its rows and ``keys`` what tells
-    them apart; ``build`` must return each row's keys.  When the input has
-    changed, only rows with new keys are built, as one more part.  If rows have
-    gone from the input, all are built again.
+    ``path`` is the input table's path, ``rows`` its rows, ``keys`` what tells
+    them apart and ``version`` a column that changes with their content; ``build``
+    must return all of these for each row.  When the input has changed, only rows
+    with new keys are built, as one more part.  If rows have gone from the input
+    or changed, or a new one has the keys of another, all are built again.
     """
     root = f"{work_dir(spark)}/monthgrid/tables/{name}/{hashlib.sha1(f'{code_fingerprint()}{path}'.encode()).hexdigest()}"
     digest, keys = input_digest(spark, [path]), list(keys)
@@ -146,9 +147,10 @@ def stored_parts(
     before, parts = json.loads(notes[0][0]) if notes else (None, [])
     if before != digest:
         if parts:
-            built = _union(spark, parts).select(*keys).distinct()
-            if built.join(rows, keys, "left_anti").isEmpty():
-                rows = rows.join(built, keys, "left_anti")
+            built = _union(spark, parts).select(*keys, version).distinct()
+            new = rows.join(built, [*keys, version], "left_anti")
+            if built.join(rows, [*keys, version], "left_anti").isEmpty() and new.join(built, keys, "left_semi").isEmpty():
+                rows = new
             else:
                 parts = []
         if not parts or not rows.select(*keys).isEmpty():

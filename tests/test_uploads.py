@@ -100,6 +100,27 @@ def test_only_new_landings_are_decoded(spark):
     assert _landings(spark, folder) == [first[1:]]
 
 
+def test_corrected_content_is_decoded_again(spark):
+    folder = _tables()
+    path = f"{folder}/workbooks.parquet"
+
+    def cells():
+        spark.catalog.refreshByPath(path)
+        rows = uploads.decode_workbooks(spark, folder).where("source like '%b.xlsx'").collect()
+        return sorted([c for c in r.cells if c] for r in rows)
+
+    before = cells()
+    landed = pq.read_table(path).to_pylist()
+    schema = pq.read_schema(path)
+    landed[2] |= {"content": simple_workbook([("Atendimento familiar", [70])])}
+    pq.write_table(pa.Table.from_pylist(landed, schema), path)
+    corrected = cells()
+    assert corrected != before and ["70"] in corrected
+    second = landed[2] | {"content": simple_workbook([("Atendimento familiar", [71])])}
+    pq.write_table(pa.Table.from_pylist([*landed, second], schema), path)
+    assert ["70"] in cells() and ["71"] in cells()
+
+
 def test_upsert_replay_changes_nothing(spark):
     d = _tables()
     t_obs = archive.observation_table(spark, d)
