@@ -54,12 +54,14 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, dimensions: i
     """Learn from at most ``per_class`` documents of each label.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  The sample is a fixed one by
-    the hash of the ids, so that a rerun gives the same model.
+    the hash of the ids, so that a rerun gives the same model.  Of several documents
+    with the same id one counts, chosen by the hash of its text.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = known.where("quality = 0").orderBy(*order).limit(per_class).union(known.where("quality = 1").orderBy(*order).limit(per_class))
-    chosen = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")  # 2 * per_class rows
+    labelled = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")
+    chosen = labelled.groupBy("doc_id", "quality").agg(F.min(F.struct(F.xxhash64("text"), "text"))["text"].alias("text"))  # 2 * per_class rows
     rows = chosen.select("quality", "text").mapInArrow(_terms, "quality int, terms binary").toArrow()
     found = np.frombuffer(b"".join(rows.column("terms").to_pylist()), np.float16).astype(np.float32).reshape(-1, TERMS)
     directions = _main_directions(found, dimensions)

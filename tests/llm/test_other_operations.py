@@ -33,6 +33,15 @@ def test_quality_of_odd_texts(spark):
         assert len(found) == docs.count() and all(0 <= r.s <= 1 for r in found)
 
 
+def test_repeated_ids_count_once_for_quality(spark):
+    rows = [(n, f"text number {n}") for n in range(4)] + [(0, f"other text {n}") for n in range(50)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(4)], "doc_id long, quality int")
+    models = [fit(spark.createDataFrame(r, "doc_id long, text string"), labels) for r in (rows, rows[::-1])]
+    assert [sorted(m.labels) for m in models] == [[0, 0, 1, 1]] * 2
+    first, second = (np.sort(m.vectors @ m.vectors.T, axis=None) for m in models)
+    assert np.allclose(first, second, atol=1e-3)
+
+
 def test_search_equals_brute_force(spark):
     rnd = np.random.default_rng(5)
     vectors = [(n, rnd.normal(0, 0.2, 40).tolist()) for n in range(600)] + [(n, [0.5] * 40) for n in range(600, 640)]
