@@ -245,19 +245,20 @@ def _grouped_cards(text: str, start: int, end: int, key: bytes) -> Iterator[Foun
     for run in CARD_RUN.finditer(text, start, end):
         groups = [g.span() for g in GROUP.finditer(text, *run.span())]
         parts = []
-        for i, (a, _) in enumerate(groups):
+        for i in range(len(groups)):
             sizes: list[int] = []
-            for j, (c, b) in enumerate(groups[i:], i):
+            for j, (c, b) in enumerate(groups[i : i + 19], i):
                 sizes.append(b - c)
                 if sum(sizes) > 19:
                     break
                 last = j == len(groups) - 1 and (i == 0 or sum(sizes) + groups[i - 1][1] - groups[i - 1][0] > 19)
                 if sum(sizes) >= 13 and (last or len(sizes) <= 3 or {*sizes[:-1]} == {4}):
-                    parts.append((-sum(sizes), a, b))
-        taken: list[tuple[int, int]] = []
-        for _, a, b in sorted(parts):
-            if all(b <= c or d <= a for c, d in taken) and (new := _pseudonym("card", text[a:b], key)) is not None:
-                taken.append((a, b))
+                    parts.append((-sum(sizes), i, j))
+        taken: set[int] = set()
+        for _, i, j in sorted(parts):
+            a, b = groups[i][0], groups[j][1]
+            if taken.isdisjoint(range(i, j + 1)) and (new := _pseudonym("card", text[a:b], key)) is not None:
+                taken.update(range(i, j + 1))
                 yield a, b, "card", new
 
 
