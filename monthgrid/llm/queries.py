@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthgrid.llm.byte_encoding import encode_texts
+from monthgrid.llm.clustering import cluster_vectors
 from monthgrid.llm.corpus import table
+from monthgrid.llm.dataset_manifest import digest, prove
 from monthgrid.llm.exact_dedup import mark_copies
 from monthgrid.llm.near_dedup import mark_near_copies
 from monthgrid.llm.packing import pack, token_pieces
 from monthgrid.llm.personal_data import replace_personal_data
 from monthgrid.llm.quality import fit, score
+from monthgrid.llm.quality_rules import apply_rules
 from monthgrid.llm.secret_scan import KINDS, find_secrets, listed
 from monthgrid.llm.token_counts import count_tokens
 from monthgrid.llm.url_reputation import host_and_path, judge_pages
@@ -108,3 +111,36 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     source = F.regexp_extract(path, r"^/[a-z]+/(\d{1,18})", 1)
     outcomes = pages.select(host.alias("host"), F.when(source != "", source).cast("long").alias("doc_id")).join(labels, "doc_id")
     return judge_pages(pages, outcomes.select("host", (F.col("quality") == 1).alias("good")), RULES)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, of forty."""
+    return cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def documents_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    return apply_rules(table(spark, folder, "documents"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, with a proof for each, tried on a copy in which some were changed.
+
+    In the copy one of seven documents has a character more in ``n_chars``; where
+    that is known, the proof must fail.
+    """
+    docs = table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    count = F.col("n_chars").cast("decimal(20,0)")
+    leaf, claim = (digest(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text")) for n in (count, count + 1))
+    leaves = docs.select(F.col("lang").alias("run"), F.col("doc_id").alias("key"), leaf.alias("leaf"), F.when(changed, claim).otherwise(leaf).alias("claim"))
+    proofs = prove(leaves)
+    return proofs.select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+        F.col("folded").alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
