@@ -138,24 +138,26 @@ def _nodes(fanout: int, levels: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _paths(blocks: DataFrame, above: DataFrame, fanout: int, levels: int) -> DataFrame:
-    """``key``, ``leaf`` and ``claim`` of the members of all blocks with their ``path`` to the run's root, and what else ``above`` has."""
+    """``key``, ``leaf`` and ``claim`` of the members of all blocks with their ``path`` to the root, and what else ``above`` has."""
+    joined = blocks.join(above, ["run", "block"]).drop("run", "block")  # before there is a path for each member
     member = blocks.schema["members"].dataType.elementType
-    within = T.StructType([blocks.schema["run"], blocks.schema["block"], *(member[name] for name in ("key", "leaf", "claim")), T.StructField("within", PATH_TYPE)])
-    found = blocks.mapInArrow(partial(_within, fanout, levels, to_arrow_schema(within)), within).join(above, ["run", "block"])
-    return found.withColumn("path", F.concat("within", "path")).drop("within")
+    rest = [field for field in above.schema if field.name not in ("run", "block", "path")]
+    schema = T.StructType([*(member[name] for name in ("key", "leaf", "claim")), T.StructField("path", PATH_TYPE), *rest])
+    return joined.mapInArrow(partial(_within, fanout, levels, to_arrow_schema(schema)), schema)
 
 
 def _within(fanout: int, levels: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members of each block with their paths up to its node."""
+    """The members of each block with their paths up to its node and on to the root."""
     for batch in batches:
         for n in range(batch.num_rows):
-            run, block, blocks, members = (column[n] for column in batch.columns)
-            rows = members.values
-            tree = _tree(rows.field("leaf").to_pylist(), levels if blocks.as_py() > 1 else None, fanout)
+            block = {name: batch.column(name)[n] for name in batch.schema.names}
+            rows, upper = block["members"].values, block["path"].as_py()
+            tree = _tree(rows.field("leaf").to_pylist(), levels if block["blocks"].as_py() > 1 else None, fanout)
             steps = []  # for each level, those of its nodes
             for nodes in tree[:-1]:
                 runs = [nodes[a - a % fanout : a - a % fanout + fanout] for a in range(len(nodes))]
                 steps.append([{"at": a % fanout, "others": own[: a % fanout] + own[a % fanout + 1 :]} for a, own in enumerate(runs)])
-            paths = [[own[a // fanout**level] for level, own in enumerate(steps)] for a in range(len(rows))]
-            same = [pa.array([value.as_py()] * len(rows), value.type) for value in (run, block)]
-            yield pa.RecordBatch.from_arrays([*same, *(rows.field(name) for name in ("key", "leaf", "claim")), pa.array(paths, schema.field("within").type)], schema=schema)
+            paths = [[own[a // fanout**level] for level, own in enumerate(steps)] + upper for a in range(len(rows))]
+            members = [*(rows.field(name) for name in ("key", "leaf", "claim")), pa.array(paths, schema.field("path").type)]
+            same = [pa.array([block[name].as_py()] * len(rows), schema.field(name).type) for name in schema.names[4:]]
+            yield pa.RecordBatch.from_arrays([*members, *same], schema=schema)
