@@ -7,24 +7,25 @@ tokens.  Workers then look up where the n-th piece of a length goes.
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthgrid.llm.byte_pairs import vocabulary_path
-from monthgrid.llm.corpus import settled, slices, text_of
+from monthgrid.llm.corpus import ROWS, settled, slices, text_of
 
-#: Letters followed by signs.  The tokenizer drops white space and splits letters from signs, so both parts can be encoded by themselves.
-SIGNED = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]+)")
-#: Put between words that are encoded together; it always is a token of its own.
-BETWEEN = "\x01"
+#: Small letters, then signs.  The tokenizer drops white space and splits letters from signs, so both parts can be encoded by themselves.
+PARTS = r"^(?P<letters>[a-zß-öø-ÿ]*)(?P<signs>[!-/:-@\[-`{-~]*)$"
+#: Words of these characters can be made small before encoding: nothing in them is composed.
+SIMPLE = r"^[\x00-ÿ]*$"
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -112,50 +113,83 @@ class Plan:
 
 
 class Words:
-    """Encodes texts word by word; words are in UTF-8, ids are packed 32-bit numbers."""
+    """Encodes texts word by word, each different word once; ids are packed 32-bit numbers."""
 
     def __init__(self, path: str, limit: int = 250_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-        self.between = self.ids(BETWEEN)
-        #: Words by their ids: those seen lately, and those seen before; what isn't seen again is forgotten.
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        # The same vocabulary for words that are already small and split from signs.
+        settings = json.loads(self.tokenizer.to_str())
+        suffix = settings["model"].get("end_of_word_suffix")
+        if not suffix:
+            raise ValueError(f"{path}: its tokens don't tell where a word ends")
+        split = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        settings |= {"added_tokens": [], "normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, split]}}
+        self.simple = Tokenizer.from_str(json.dumps(settings))
+        vocabulary = settings["model"]["vocab"]
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        #: Ids of words and parts: those seen lately, and those seen before; what isn't seen again is forgotten.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text's begin, with the end of the last."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        parts = self._parts(words.dictionary)
+        packed = self._packed(parts.dictionary)
+        pool, sizes = np.frombuffer(b"".join(packed), "<u4"), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        part = parts.indices.to_numpy().reshape(2, -1).T[words.indices.to_numpy()].ravel()
+        # Each part's ids are a stretch of the pool.
+        own = sizes[part]
+        ends = np.concatenate([[0], np.cumsum(own)])
+        ids = pool[np.repeat((np.cumsum(sizes) - sizes)[part] - ends[:-1], own) + np.arange(ends[-1])]
+        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        return ids, ends[2 * starts]
+
+    def _parts(self, words: pa.Array) -> pa.DictionaryArray:
+        """The first parts of all words, then their second parts, which may be empty."""
         # The tokenizer ignores case, but for special tokens.
-        words = [(text.encode() if "<|" in text else text.encode().lower()).split() for text in texts]
+        can = pc.and_(pc.match_substring_regex(words, SIMPLE), pc.invert(pc.match_substring(words, "<|")))
+        words = pc.if_else(can, pc.utf8_lower(words), words)
+        parts = pc.extract_regex(words, PARTS)
+        letters, signs = (pc.struct_field(parts, name) for name in ("letters", "signs"))
+        return pa.concat_arrays([pc.coalesce(letters, words), pc.coalesce(signs, "")]).dictionary_encode()
+
+    def _packed(self, parts: pa.Array) -> list[bytes]:
+        """The ids of different parts."""
         if len(self.known) > self.limit:
             self.older, self.known = self.known, {}
-        signed = {word: SIGNED.fullmatch(word) for word in self._unknown(set().union(*words))}
-        self._learn(self._unknown({part for word, match in signed.items() for part in (match.groups() if match and b"<|" not in word else [word])}))
-        self.known |= {word: b"".join(map(self.known.__getitem__, match.groups())) for word, match in signed.items() if match and b"<|" not in word}
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
-
-    def _unknown(self, words: set[bytes]) -> set[bytes]:
-        """The words never seen or forgotten; others become known again."""
-        new = words.difference(self.known)
-        again = new.intersection(self.older)
-        self.known |= {word: self.older[word] for word in again}
-        return new - again
-
-    def _learn(self, new: set[bytes]) -> None:
-        """Encode new words, many at a time."""
-        odd = {word for word in new if BETWEEN.encode() in word or b"<|" in word}
-        self.known |= {word: self.ids(word.decode()).tobytes() for word in odd}
-        words = list(new - odd)
-        for at in range(0, len(words), 5000):
-            some = words[at : at + 5000]
-            ids = self.ids(f" {BETWEEN} ".encode().join(some).decode())
-            ends = [*np.flatnonzero(ids == self.between[0]).tolist(), len(ids)]
-            if len(self.between) != 1 or len(ends) != len(some):
-                raise ValueError("the tokenizer doesn't keep words apart")
-            packed = ids.tobytes()
-            self.known |= {word: packed[4 * a : 4 * b] for word, a, b in zip(some, [0, *(e + 1 for e in ends)], ends, strict=False)}
+        names = parts.to_pylist()
+        packed = list(map(self.known.get, names))
+        missing = [n for n, ids in enumerate(packed) if ids is None]
+        again = {names[n]: self.older[names[n]] for n in missing if names[n] in self.older}
+        new = parts.take(pa.array([n for n in missing if names[n] not in again], pa.int64()))
+        simple = pc.match_substring_regex(new, PARTS)
+        self._learn(new.filter(simple).to_pylist(), self._simple_ids)
+        self._learn(new.filter(pc.invert(simple)).to_pylist(), self._ids)
+        self.known |= again
+        for n in missing:
+            packed[n] = self.known[names[n]]
+        return packed
+
+    def _learn(self, new: list[str], ids: Callable[[list[str]], list[bytes]]) -> None:
+        for at in range(0, len(new), 5000):
+            some = new[at : at + 5000]
+            self.known |= zip(some, ids(some), strict=True)
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _simple_ids(self, words: list[str]) -> list[bytes]:
+        """Many words as one text: each ends with a token that ends a word."""
+        ids = np.array(self.simple.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * (np.flatnonzero(self.is_last[ids]) + 1)
+        packed = ids.tobytes()
+        own = iter([packed[a:b] for a, b in zip([0, *ends], ends, strict=False)])
+        return [next(own) if word else b"" for word in words]
 
 
 @lru_cache(1)
@@ -176,14 +210,15 @@ def token_pieces(docs: DataFrame, capacity: int = 4096, end: int = 1, vocabulary
 
 
 def _cut(capacity: int, end: int, vocabulary: str, folder: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words, last = _words(vocabulary_path(vocabulary, folder)), np.array([end], "<u4").tobytes()
-    for batch in slices(batches):
+    words, last = _words(vocabulary_path(vocabulary, folder)), np.array([end], "<u4")
+    for batch in slices(batches, 4 * ROWS):
         found = []
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist()), strict=True):
-            ids += last
-            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                own = ids[at : at + 4 * capacity]
-                found.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+        ids, starts = words.encode(batch.column("text"))
+        for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), starts.tolist(), starts[1:].tolist(), strict=False):
+            all_ids = np.concatenate([ids[a:b], last])
+            for piece, at in enumerate(range(0, len(all_ids), capacity)):
+                own = all_ids[at : at + capacity]
+                found.append((doc_id, piece, at, len(own), zlib.crc32(own)))
         columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
