@@ -2,12 +2,13 @@
 
 from monthgrid.functions.calendar import MONTH_NAMES, month_name, month_start
 from monthgrid.functions.numbers import format_count, format_decimal, parse_cell
-from monthgrid.functions.text import WHITESPACE_CLASS, base_name, strip_unicode
+from monthgrid.functions.text import WHITESPACE_CLASS, base_name, composed, strip_unicode
 
 __all__ = [
     "MONTH_NAMES",
     "WHITESPACE_CLASS",
     "base_name",
+    "composed",
     "format_count",
     "format_decimal",
     "month_name",

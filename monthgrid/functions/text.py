@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +29,12 @@ def base_name(col: Column | str) -> Column:
     """The part of a path after its last '/'."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_extract(c, r"([^/]*)$", 1)
+
+
+def composed(col: Column | str) -> Column:
+    """Text with accents joined to their letters (Unicode NFC), as files from other systems may have them apart.
+
+    Runs in Python, so apply it to distinct names rather than to every row.
+    """
+    normalize = F.pandas_udf(lambda texts: pd.Series([t and unicodedata.normalize("NFC", t) for t in texts]), "string")
+    return normalize(F.col(col) if isinstance(col, str) else col)

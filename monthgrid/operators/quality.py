@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthgrid.functions import base_name, parse_cell, strip_unicode
+from monthgrid.functions import base_name, composed, parse_cell, strip_unicode
 
 #: File names containing these words are free-text yearly reports or merged
 #: copies; the completeness audit leaves them out (case-sensitive).
@@ -122,20 +122,54 @@ def last_reported_period(obs: DataFrame, sites: DataFrame) -> DataFrame:
 #: Version markers at the end of a file name: "_v<N>" and "versão final" (the last one).
 VERSION_NUMBER = r"[ _]v([0-9]+)$"
 FINAL_VERSION = r"[ _]versão[ _]final$"
-FINAL_RANK = 1_000_000
+#: Above any version number that a name may hold.
+FINAL_RANK = "9" * 38
+#: Where the name that a document's versions share ends.
+VERSION_START = r"(?s)_v([0-9]|ersão).*$"
 
 
 def version_family(source: Column) -> tuple[Column, Column]:
     """(family, rank) of a file: its lower-cased stem without the version marker, and the version order."""
+    source = composed(source)
     stem = F.lower(F.regexp_replace(base_name(source), r"(?i)\.xlsx$", ""))
     family = F.regexp_replace(F.regexp_replace(stem, FINAL_VERSION, ""), VERSION_NUMBER, "")
     family = F.concat(F.regexp_extract(source, r"^(.*)/[^/]*$", 1), F.lit("/"), F.regexp_replace(family, " ", "_"))
     rank = (
         F.when(stem.rlike(FINAL_VERSION), F.lit(FINAL_RANK))
-        .when(stem.rlike(VERSION_NUMBER), F.regexp_extract(stem, VERSION_NUMBER, 1).cast("int"))
-        .otherwise(F.lit(0))
+        .when(stem.rlike(VERSION_NUMBER), F.regexp_extract(stem, VERSION_NUMBER, 1))
+        .otherwise(F.lit("0"))
+    )
+    return family, F.coalesce(rank.try_cast("decimal(38,0)"), F.lit(FINAL_RANK).cast("decimal(38,0)"))
+
+
+def choose_versions(files: DataFrame, registered: DataFrame) -> DataFrame:
+    """Which file of each document to load: the one with most filled cells, ties to the larger name.
+
+    ``files`` has ``source``, ``n_filled`` and whatever else to keep.  Files of one
+    folder are versions of a document if their names, small and with spaces as
+    underscores, agree up to ``_v1``, ``_v2``, ... or ``_versão``; a name without such a
+    marker counts whole.  The latest registration (``registered``: ``source``, ``year``,
+    ``registered_at``) among a document's files gives its ``year``, ties to the larger
+    one.  Adds ``folder``, ``document``, ``year`` and ``choice``: ``chosen``, ``rejected``, or
+    ``unregistered`` for all files of a document without a registration.
+    """
+    name = composed("source")
+    document = F.regexp_replace(F.replace(F.lower(base_name(name)), F.lit(" "), F.lit("_")), VERSION_START, "")
+    named = files.withColumns({"folder": F.regexp_extract(name, r"(?s)^(.*)/[^/]*$", 1), "document": document})
+    found = named.join(registered.select("source", "year", "registered_at"), "source", "left")
+    keys = ["folder", "document"]
+    best = found.groupBy(*keys).agg(
+        F.max(F.when(F.col("year").isNotNull(), F.struct("registered_at", "year"))).alias("_latest"),
+        F.max(F.struct("n_filled", "source")).alias("_best"),
+    )
+    choice = (
+        F.when(F.col("_latest").isNull(), "unregistered")
+        .when(F.col("_best.source") == F.col("source"), "chosen")
+        .otherwise("rejected")
+    )
+    return named.join(best, keys).select(
+        *files.columns, *keys, F.col("_latest.year").alias("year"), choice.alias("choice")
     )
-    return family, rank
 
 
 def version_changes(cells: DataFrame) -> DataFrame:
@@ -151,7 +185,8 @@ def version_changes(cells: DataFrame) -> DataFrame:
     version lacks (added) or the later one (removed), typed or not.
     """
     family, rank = version_family(F.col("source"))
-    versions = cells.where(audited_name(F.col("source"))).withColumn("family", family).withColumn("version", rank)
+    names = cells.select("source").distinct().where(audited_name(F.col("source")))
+    versions = cells.join(names.select("source", family.alias("family"), rank.alias("version")), "source")
     per_cell = versions.groupBy("site_id", "family", "version", "source", "indicator", "month").agg(
         F.avg("value").alias("value")
     )

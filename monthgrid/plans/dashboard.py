@@ -135,6 +135,11 @@ def site_correlation_matrix(spark: SparkSession, tables_dir: str, years: Sequenc
     return ST.correlation_matrix(matrix, by=("site_id",), groups=obs.select("site_id"))
 
 
+def lag_correlation(spark: SparkSession, tables_dir: str, years: Sequence[int] = (), max_lag: int = 12) -> DataFrame:
+    """Whether one indicator follows another some months later, and after how many."""
+    return ST.lag_correlation(_obs(spark, tables_dir, years=years), max_lag=max_lag)
+
+
 def mental_health_trendline(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
     return ST.trendline(indicator_matrix(spark, tables_dir, years=years))
 
@@ -387,6 +392,17 @@ FROM p LEFT JOIN m a ON a.site_id = p.site_id AND a.indicator = p.x
      LEFT JOIN m b ON b.site_id = p.site_id AND b.indicator = p.y AND b.year = a.year AND b.month = a.month
 GROUP BY p.site_id, p.x, p.y
 """)
+LAG_CORRELATION_SQL = over_observations(f"""
+WITH m AS (SELECT year * 12 + month AS at, indicator, avg(value) AS v FROM obs
+           WHERE indicator IN ({_CORR}) AND isfinite(value) GROUP BY ALL),
+p AS (SELECT x, y, range::INT AS lag FROM (VALUES {_PAIRS}) t(x, y), range(0, 13) WHERE x <> y),
+c AS (SELECT p.x, p.y, p.lag, count(b.v) AS n,
+             CASE WHEN count(b.v) >= 2 THEN {_duck_r('regr_sxy(b.v, a.v)', 'regr_sxx(b.v, a.v)', 'regr_syy(b.v, a.v)')} END AS r
+      FROM p LEFT JOIN m a ON a.indicator = p.x LEFT JOIN m b ON b.indicator = p.y AND b.at = a.at + p.lag
+      GROUP BY ALL)
+SELECT *, r IS NOT NULL AND row_number() OVER (PARTITION BY x, y ORDER BY round(r, 9) DESC NULLS LAST, lag) = 1 AS is_best
+FROM c
+""")
 MENTAL_HEALTH_TRENDLINE_SQL = over_observations(f"""
 WITH m AS (SELECT year, month, {_CORR_PIVOT} FROM obs
            WHERE indicator IN ({_CORR}) AND value IS NOT NULL GROUP BY year, month),

@@ -101,6 +101,41 @@ def upsert_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select(*N.OBS_COLUMNS)
 
 
+def version_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored: for each file of the archive and of accepted uploads, whether it is its document's fullest version.
+
+    An accepted upload stands for the archive file of its name, even if it can't be
+    read.  Yearly reports and merged copies aren't versions of anything.
+    """
+    t = Tables(spark, tables_dir)
+    names = ("sheet_rows", "manifest", "workbooks", "aliases", "layout_rules")
+
+    def build() -> DataFrame:
+        landed = U.latest_accepted(_status(spark, tables_dir)).select(*LANDING)
+        filled = Q.file_fill_counts(classified_landings(spark, tables_dir), keys=LANDING)
+        uploads = landed.join(filled, LANDING, "left").select(*LANDING, F.coalesce("n_filled", F.lit(0)).alias("n_filled"))
+        archive = Q.file_fill_counts(classified_rows(spark, tables_dir)).join(landed, "source", "left_anti")
+        files = uploads.unionByName(archive.select("source", F.lit(None).cast("timestamp").alias("landed_at"), "n_filled"))
+        events = R.registration_events(t.manifest, t.workbooks)
+        return Q.choose_versions(files.where(Q.audited_name(F.col("source"))), R.current_registrations(events))
+
+    return stored_table(spark, "version_choices", [table_path(tables_dir, n) for n in names], build)
+
+
+def consolidate_best_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observations of the fullest version of each document, from archive and uploads.
+
+    ``version_choices`` tells the rejected files and the documents that lack a registration.
+    """
+    chosen = version_choices(spark, tables_dir).where("choice = 'chosen'").select(*LANDING, "year")
+    archive = classified_rows(spark, tables_dir).where("outcome = 'recognised'").join(
+        chosen.where("landed_at is null").select("source", "year"), "source")
+    landed = classified_landings(spark, tables_dir).where("outcome = 'recognised'").join(
+        chosen.join(Tables(spark, tables_dir).workbooks.select(*LANDING, "site_id").distinct(), LANDING), LANDING)
+    columns = ["site_id", "source", "year", "indicator", "cells"]
+    return N.observations(archive.select(columns).unionByName(landed.select(columns)), Tables(spark, tables_dir).catalog)
+
+
 def volume_revisions(spark: SparkSession, tables_dir: str, years: Sequence[int] = range(2021, 2028)) -> DataFrame:
     """How the volume per area and year changed from one New Year to the next, as files arrived late or replaced others."""
     t = Tables(spark, tables_dir)

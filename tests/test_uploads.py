@@ -75,6 +75,31 @@ def test_upsert_replaces_by_name(spark):
     assert archive.consolidate_archive(spark, d).select("source").distinct().count() == 2
 
 
+def test_only_the_fullest_version_of_a_document_is_loaded(spark):
+    sheet_rows = [
+        ("s1/2024/r_v1.xlsx", 1, 0, "Atendimento individual", ["1", "2"]),
+        ("s1/2024/r_v2.xlsx", 1, 0, "Atendimento individual", ["1", "2", "3"]),
+        ("s1/2024/r_v2.xlsx", 1, 1, "Atendimento individual ", ["4"]),  # a second row of the indicator stays
+        ("s1/2024/r_completo.xlsx", 1, 0, "Atendimento individual", MONTHS),
+        ("s1/2024/q_v1.xlsx", 1, 0, "Atendimento individual", ["7"]),
+        ("s1/2024/never.xlsx", 1, 0, "Atendimento individual", ["8"]),
+    ]
+    manifest = [("s1/2024/r_v1.xlsx", 1, 2023, T0), ("s1/2024/q_v1.xlsx", 1, 2022, T0)]
+    day = dt.timedelta(days=1)
+    workbooks = [
+        ("s1/2024/q_v1.xlsx", 1, 2024, T0 + day, b"damaged"),  # stands for the archive file, and yields nothing
+        ("s1/2024/q v2.xlsx", 5, 2021, T0 - day, simple_workbook([("Atendimento familiar", [50])])),
+        ("s1/2024/r_v3.xlsx", 1, 1999, T0 + day, simple_workbook([("Atendimento familiar", list(range(12)))])),  # rejected
+    ]
+    folder = make_tables(sheet_rows, manifest, workbooks)
+    found = uploads.consolidate_best_versions(spark, folder)
+    filled = sorted(tuple(r) for r in found.where("value is not null").select("site_id", "source", "year", "month", "value").collect())
+    assert filled == [(1, "s1/2024/r_v2.xlsx", 2023, 1, 1.0), (1, "s1/2024/r_v2.xlsx", 2023, 1, 4.0), (1, "s1/2024/r_v2.xlsx", 2023, 2, 2.0),
+                      (1, "s1/2024/r_v2.xlsx", 2023, 3, 3.0), (5, "s1/2024/q v2.xlsx", 2024, 1, 50.0)]
+    choices = {r.source: r.choice for r in uploads.version_choices(spark, folder).collect()}
+    assert choices == {"s1/2024/r_v1.xlsx": "rejected", "s1/2024/r_v2.xlsx": "chosen", "s1/2024/q_v1.xlsx": "rejected", "s1/2024/q v2.xlsx": "chosen", "s1/2024/never.xlsx": "unregistered"}
+
+
 def _landings(spark, folder):
     """The landings in each stored part, in order of decoding."""
     parts = uploads.decoded_parts(spark, folder).values()

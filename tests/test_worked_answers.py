@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from monthgrid.operators import metrics, models, quality, registrations
+from monthgrid.operators import metrics, models, quality, registrations, stats
 
 INF = float("inf")
 T1, T2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
@@ -70,3 +70,36 @@ def test_estimate_is_level_times_regional_index(spark):
         (1, 1, None, False, 10.0), (1, 2, None, False, 20.0), (1, 3, 22.5, True, 22.5), (1, 4, None, False, INF),
         (2, 1, None, False, 10.0), (2, 2, None, False, 20.0), (2, 3, None, False, 30.0), (3, 1, None, False, None),
     ]
+
+
+def test_lag_of_a_shifted_series(spark):
+    values = [3.0, 8.0, 1.0, 9.0, 4.0, 7.0, 2.0, 6.0, 5.0, 12.0, 11.0, 10.0]
+    rows = [(1, "a", 1 + n, "care_family", v) for n, v in enumerate(values)] + [(1, "a", 4 + n, "hlt_mental", 2 * v) for n, v in enumerate(values[:9])]
+    rows += [(1, "b", 1, "care_family", 3.0), (1, "b", 2, "care_family", INF), (1, "b", 2, "hlt_clinical", 5.0), (1, "b", 5, "hlt_clinical", 5.0)]
+    found = {(r.x, r.y, r.lag): r for r in stats.lag_correlation(_obs(spark, rows)).collect()}
+    assert len(found) == 7 * 6 * 13
+    best = found["care_family", "hlt_mental", 3]
+    assert (best.n, round(best.r, 9), best.is_best) == (9, 1.0, True)
+    assert sum(r.is_best for (x, y, _), r in found.items() if (x, y) == ("care_family", "hlt_mental")) == 1
+    constant = [r for (x, y, _), r in found.items() if (x, y) == ("care_family", "hlt_clinical")]
+    assert constant[0].n == 2 and not any(r.is_best or r.r is not None for r in constant)
+
+
+def test_names_of_versions(spark):
+    stems = ["rmi", "rmi_v2", "rmi v10", "rmi_v20240115123000", "RMI_vers\u00e3o final", "rmi_versa\u0303o_final", "rmi_v" + "9" * 60]
+    files = spark.createDataFrame([(f"s1/2024/{stem}.xlsx",) for stem in stems], "source string")
+    family, rank = quality.version_family(files.source)
+    found = files.select(family, rank.alias("rank")).collect()
+    assert {r[0] for r in found} == {"s1/2024/rmi"}
+    order = [int(r.rank) for r in found]
+    assert order[:5] == sorted(set(order[:5])) and order[4] == order[5] == order[6]
+
+
+def test_one_version_of_each_document_is_chosen(spark):
+    files = [("s1/a_v1.xlsx", 5), ("s1/A v2.xlsx", 9), ("s1/a_versa\u0303o final.xlsx", 9), ("s2/a_v1.xlsx", 0), ("s2/a_vb.xlsx", 3), ("s3/b_v1.xlsx", 1)]
+    registered = [("s1/a_v1.xlsx", 2024, T2), ("s1/A v2.xlsx", 2023, T1), ("s2/a_v1.xlsx", 2022, T1), ("s2/a_vb.xlsx", 2021, T1), ("s1/gone_v1.xlsx", 2020, T1)]
+    found = quality.choose_versions(
+        spark.createDataFrame(files, "source string, n_filled long"), spark.createDataFrame(registered, "source string, year int, registered_at timestamp"))
+    assert {r.source: (r.year, r.choice) for r in found.collect()} == {
+        "s1/a_v1.xlsx": (2024, "rejected"), "s1/A v2.xlsx": (2024, "rejected"), "s1/a_versa\u0303o final.xlsx": (2024, "chosen"),
+        "s2/a_v1.xlsx": (2022, "chosen"), "s2/a_vb.xlsx": (2021, "chosen"), "s3/b_v1.xlsx": (None, "unregistered")}
