@@ -24,6 +24,8 @@ from monthgrid.plans import over_observations
 from monthgrid.sources.store import stored_table
 from monthgrid.sources.tables import Tables, table_path
 
+#: The tables that the observations are made from.
+ARCHIVE_INPUTS = ("sheet_rows", "manifest", "aliases", "catalog", "layout_rules")
 GRID_COLUMNS = ["source", "site_id", "row_idx", "label", "cells"]
 
 
@@ -59,7 +61,7 @@ def build_observations(classified: DataFrame, manifest: DataFrame, catalog: Data
 def observation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored OBS, partitioned by year, for every analytic to read."""
     t = Tables(spark, tables_dir)
-    inputs = _inputs(tables_dir, "sheet_rows", "manifest", "aliases", "catalog", "layout_rules")
+    inputs = _inputs(tables_dir, *ARCHIVE_INPUTS)
     obs = stored_table(
         spark, "observations", inputs,
         lambda: build_observations(classified_rows(spark, tables_dir), t.manifest, t.catalog),

@@ -9,9 +9,8 @@ all years count.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthgrid.functions import format_count, format_decimal
@@ -19,16 +18,12 @@ from monthgrid.operators import funnels as FU
 from monthgrid.operators import metrics as M
 from monthgrid.operators import seasonal as SE
 from monthgrid.operators import stats as ST
+from monthgrid.operators import summary as SU
+from monthgrid.operators.summary import BASELINE_CODE, HEATMAP_CODE, HOUSE_MOVEMENT_CODES, VOCATIONAL_CODES
 from monthgrid.plans import over_observations
-from monthgrid.plans.archive import observation_table
-from monthgrid.sources.tables import Tables
-
-#: Yearly totals of the vocational path and of the house's movements.
-VOCATIONAL_CODES = ("voc_course_referred", "voc_course_placed", "voc_job_referred", "voc_job_placed")
-HOUSE_MOVEMENT_CODES = ("house_admissions", "house_runaways", "house_exits")
-#: Heat map and time series indicator; seasonal baseline indicator.
-HEATMAP_CODE = "care_individual"
-BASELINE_CODE = "hlt_mental"
+from monthgrid.plans.archive import ARCHIVE_INPUTS, observation_table
+from monthgrid.sources.store import stored_table
+from monthgrid.sources.tables import Tables, table_path
 
 
 def _obs(spark: SparkSession, tables_dir: str, years: Sequence[int] = ()) -> DataFrame:
@@ -238,45 +233,20 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str, years: Sequence
 # ---------------------------------------------------------- all at once
 
 
-def dashboard_for_years(spark: SparkSession, tables_dir: str, years: Sequence[int] = (2023, 2024)) -> DataFrame:
-    """Every figure of the dashboard for the selected years, one row per value.
-
-    ``item`` says what the value is of.  What infinite values leave undefined is
-    NULL, and indicators without a defined volatility aren't ranked.
-    """
-    at = (spark, tables_dir)
-    swings = volatility_by_indicator(*at, years=years).where(~F.isnan("cv"))
-    figures = [
-        _figure("kpi_scorecard", _columns(kpi_scorecard(*at, years=years)), "item", "value"),
-        _figure("mental_health_trendline", _columns(mental_health_trendline(*at, years=years)), "item", "value"),
-        _figure("volume_by_area_year", volume_by_area_year(*at, years=years), "area", "volume"),
-        _figure("area_share", area_share(*at, years=years), "area", "share_pct"),
-        _figure("top_flow_indicators", top_flow_indicators(*at, years=years), "indicator", "total"),
-        _figure("correlation_matrix", correlation_matrix(*at, years=years), F.concat_ws("|", "x", "y"), "r"),
-        _figure("seasonal_baseline", seasonal_baseline(*at, years=years), "occasion", "mean"),
-        _figure("seasonal_profile", seasonal_profile(*at, years=years), "indicator", "mean"),
-        _figure("conversion_funnels", conversion_funnels(*at, years=years), F.concat_ws("|", "funnel", "stage_no"), "value"),
-        _figure("bottleneck_funnel", bottleneck_funnel(*at, years=years), F.concat_ws("|", "funnel", "stage_no"), "value"),
-        _figure("vocational_annual_totals", vocational_annual_totals(*at, years=years), "name", "total"),
-        _figure("house_movement_totals", house_movement_totals(*at, years=years), "name", "total"),
-        _figure("education_stock_pairs", education_stock_pairs(*at, years=years), "indicator", "mean"),
-        _figure("month_year_matrix", month_year_matrix(*at, years=years), F.lit(None), "mean"),
-        _figure("top_volatile_indicators", ST.top_volatile(swings, k=12), "name", "cv"),
-    ]
-    return reduce(DataFrame.unionByName, figures)
+def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored: the sums of all observations, by indicator and month."""
+    inputs = [table_path(tables_dir, name) for name in ARCHIVE_INPUTS]
+    return stored_table(spark, "monthly_summary", inputs, lambda: SU.monthly_sums(observation_table(spark, tables_dir)))
 
 
-def _columns(df: DataFrame) -> DataFrame:
-    """One row for each column of a one-row result."""
-    cells = [F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in df.columns]
-    return df.select(F.inline(F.array(*cells)))
-
+def dashboard_for_years(spark: SparkSession, tables_dir: str, years: Sequence[int] = (2023, 2024)) -> DataFrame:
+    """Every figure of the dashboard for the selected years, one row per value, from the monthly summary.
 
-def _figure(name: str, df: DataFrame, item: Column | str, value: str) -> DataFrame:
-    item = F.col(item) if isinstance(item, str) else item
-    when = [(F.col(c) if c in df.columns else F.lit(None)).cast("int").alias(c) for c in ("year", "month")]
-    defined = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
-    return df.select(F.lit(name).alias("figure"), item.cast("string").alias("item"), *when, defined.alias("value"))
+    See ``summary.dashboard_figures``.
+    """
+    t = Tables(spark, tables_dir)
+    sums = M.filter_years(monthly_summary(spark, tables_dir), years)
+    return SU.dashboard_figures(sums, SU.Config(t.catalog, t.funnel_stages, t.month_marks))
 
 
 # ------------------------------------------------- DuckDB cross-check SQL
