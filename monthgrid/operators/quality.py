@@ -95,6 +95,33 @@ def duplicate_observation_keys(obs: DataFrame) -> DataFrame:
     )
 
 
+CONFLICT_KEYS = ["site_id", "year", "month", "indicator"]
+CONFLICT_SCHEMA = (
+    "site_id bigint, year int, month int, indicator string, n_sources bigint, min_value double, max_value double"
+)
+
+
+def conflicting_reports(obs: DataFrame) -> DataFrame:
+    """Site-months whose indicator is reported by two or more files with values that aren't all equal."""
+    filled = obs.where(F.col("value").isNotNull())
+    by_file = filled.groupBy(*CONFLICT_KEYS, "source").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    return by_file.groupBy(*CONFLICT_KEYS).agg(
+        F.count("*").alias("n_sources"), F.min("low").alias("min_value"), F.max("high").alias("max_value")
+    ).where("n_sources > 1 and min_value <> max_value")
+
+
+def conflict_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Conflicts that are ``raised``, ``changed`` or ``withdrawn`` from one state to the next."""
+    values = ["n_sources", "min_value", "max_value"]
+    old = before.select(*CONFLICT_KEYS, F.struct(*values).alias("_old"))
+    both = old.join(after.select(*CONFLICT_KEYS, F.struct(*values).alias("_new")), CONFLICT_KEYS, "full")
+    change = F.when(F.col("_old").isNull(), "raised").when(F.col("_new").isNull(), "withdrawn").otherwise("changed")
+    different = both.where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return different.select(*CONFLICT_KEYS, F.coalesce("_new", "_old").alias("_v"), change.alias("change")).select(
+        *CONFLICT_KEYS, "_v.*", "change"
+    )
+
+
 def fill_matrix(obs: DataFrame) -> DataFrame:
     """Months filled per site, year and indicator, and the last one filled."""
     filled_month = F.when(F.col("value").isNotNull(), F.col("month"))

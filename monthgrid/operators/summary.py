@@ -45,7 +45,7 @@ def monthly_sums(obs: DataFrame) -> DataFrame:
 
 def added(sums: DataFrame) -> DataFrame:
     """One row for each key again; keys without a row left are gone."""
-    return sums.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS]).where("n_rows > 0")
+    return _grouped(sums, *KEYS).where("n_rows > 0")
 
 
 def taken_back(sums: DataFrame) -> DataFrame:
@@ -53,6 +53,15 @@ def taken_back(sums: DataFrame) -> DataFrame:
     return sums.select(*KEYS, *[(-F.col(c)).alias(c) for c in SUMS])
 
 
+def changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What to add to sums that hold ``old`` so that they hold ``new`` instead."""
+    return _grouped(new.unionByName(taken_back(old)), *KEYS)
+
+
+def _grouped(sums: DataFrame, *by: str) -> DataFrame:
+    return sums.groupBy(*by).agg(*[F.sum(c).alias(c) for c in SUMS])
+
+
 def _total() -> Column:
     """The sum as adding the values gives it."""
     above, below = F.col("n_above") > 0, F.col("n_below") > 0
@@ -60,15 +69,19 @@ def _total() -> Column:
     return F.when(F.col("n") > 0, F.coalesce(infinite, F.col("total")))
 
 
+def monthly_totals(sums: DataFrame) -> DataFrame:
+    """The sum of each key, as ``value``; what adds up observations gives the same over these."""
+    return sums.select(*KEYS, _total().alias("value"))
+
+
 def _means(sums: DataFrame, *by: str) -> DataFrame:
     """The mean of all values of each group, as ``value``."""
-    grouped = sums.groupBy(*by).agg(*[F.sum(c).alias(c) for c in SUMS])
-    return grouped.select(*by, (_total() / F.col("n")).alias("value"))
+    return _grouped(sums, *by).select(*by, (_total() / F.col("n")).alias("value"))
 
 
 def volatility(sums: DataFrame) -> DataFrame:
     """``stats.volatility`` from sums; names with infinite values, which have none, are left out."""
-    named = M.flows(sums).groupBy("name").agg(*[F.sum(c).alias(c) for c in SUMS]).where("n >= 2 and n_above = 0 and n_below = 0 and total <> 0")
+    named = _grouped(M.flows(sums), "name").where("n >= 2 and n_above = 0 and n_below = 0 and total <> 0")
     mean = F.col("total") / F.col("n")
     spread = F.greatest(F.col("squares") - F.col("total") * mean, F.lit(0.0)) / (F.col("n") - 1)
     found = named.select("name", mean.alias("mean"), F.sqrt(spread).alias("std"))
@@ -89,7 +102,7 @@ def dashboard_figures(sums: DataFrame, config: Config) -> DataFrame:
     ``item`` says what the value is of.  What infinite values leave undefined is
     NULL, and indicators without a defined volatility aren't ranked.
     """
-    totals = sums.select(*KEYS, _total().alias("value"))
+    totals = monthly_totals(sums)
     monthly = _means(sums, "indicator", "year", "month")
     whole = _means(sums.where(F.col("indicator").isin(list(M.KPI_MEANS))), "indicator")
     header = totals.where(~F.col("indicator").isin(list(M.KPI_MEANS))).select("indicator", "value").unionByName(whole)

@@ -62,6 +62,37 @@ def input_digest(spark: SparkSession, paths: Sequence[str]) -> str:
     return h.hexdigest()
 
 
+def content_digest(df: DataFrame) -> str:
+    """Digest of the rows of a small table, whatever files hold them."""
+    rows = df.select(F.xxhash64(*df.columns).alias("h")).agg(F.count("*"), F.bit_xor("h"), F.sum(F.col("h").cast("decimal(38,0)")))
+    return "|".join(map(str, rows.first()))
+
+
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet files under ``path``, or None when there is no such folder; anything else that fails is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """A line of text that ``write_note`` left at ``path``, if any."""
+    try:
+        rows = spark.read.text(path).collect()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return rows[0][0] if rows else None
+
+
+def write_note(spark: SparkSession, path: str, note: str) -> None:
+    spark.createDataFrame([(note,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
 def _ready_path(root: str) -> str:
     return root + ".ready"
 
@@ -74,13 +105,10 @@ _PUBLISHED: dict[str, str] = {}
 def read_stored(spark: SparkSession, root: str) -> DataFrame | None:
     """The published table under ``root``, or None when none is ready."""
     if root not in _PUBLISHED:
-        try:
-            rows = spark.read.text(_ready_path(root)).collect()
-        except AnalysisException:
+        note = read_note(spark, _ready_path(root))
+        if note is None:
             return None
-        if not rows:
-            return None
-        _PUBLISHED[root] = rows[0][0]
+        _PUBLISHED[root] = note
     return _read(spark, _PUBLISHED[root])
 
 
@@ -99,15 +127,11 @@ def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     published = json.dumps([target, df.schema.jsonValue()])
-    _mark(spark, root, published)
+    write_note(spark, _ready_path(root), published)
     _PUBLISHED[root] = published
     return published
 
 
-def _mark(spark: SparkSession, root: str, note: str) -> None:
-    spark.createDataFrame([(note,)], "value string").coalesce(1).write.mode("overwrite").text(_ready_path(root))
-
-
 def stored_table(
     spark: SparkSession,
     name: str,
@@ -140,11 +164,8 @@ def stored_parts(
     """
     root = f"{work_dir(spark)}/monthgrid/tables/{name}/{hashlib.sha1(f'{code_fingerprint()}{path}'.encode()).hexdigest()}"
     digest, keys = input_digest(spark, [path]), list(keys)
-    try:
-        notes = spark.read.text(_ready_path(root)).collect()
-    except AnalysisException:
-        notes = []
-    before, parts = json.loads(notes[0][0]) if notes else (None, [])
+    note = read_note(spark, _ready_path(root))
+    before, parts = json.loads(note) if note else (None, [])
     if before != digest:
         if parts:
             built = _union(spark, parts).select(*keys, version).distinct()
@@ -157,7 +178,7 @@ def stored_parts(
             parts = [*parts, publish(build(rows), f"{root}/{digest}")]
         if len(parts) > MAX_PARTS:
             parts = [publish(_union(spark, parts), f"{root}/{digest}-whole")]
-        _mark(spark, root, json.dumps([digest, parts]))
+        write_note(spark, _ready_path(root), json.dumps([digest, parts]))
     return {json.loads(part)[0]: _read(spark, part) for part in parts}
 
 
