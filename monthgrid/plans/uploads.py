@@ -13,15 +13,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthgrid.config import tune_session
+from monthgrid.config import scratch_path, tune_session
 from monthgrid.operators import normalize as N
 from monthgrid.operators import quality as Q
 from monthgrid.operators import registrations as R
 from monthgrid.operators import uploads as U
-from monthgrid.plans.archive import classified_rows, observation_table
+from monthgrid.plans.archive import ARCHIVE_INPUTS, classified_rows, observation_table
 from monthgrid.sources import xlsx
-from monthgrid.sources.store import stored_parts, stored_table
-from monthgrid.sources.tables import Tables, table_path
+from monthgrid.sources.store import YearlyTable, input_digest, stored_parts, stored_table
+from monthgrid.sources.tables import Tables, as_instants, table_path
 
 LANDING = U.LANDING
 
@@ -32,8 +32,11 @@ def decoded_parts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     A landing is known by its file name, time and content, and is decoded once.
     """
     tune_session(spark)
-    wb = Tables(spark, tables_dir).workbooks.withColumn("digest", xlsx.content_digest(F.col("content")))
-    return stored_parts(spark, "decoded_workbooks", table_path(tables_dir, "workbooks"), wb, LANDING, "digest",
+
+    def read(files: Sequence[str]) -> DataFrame:
+        return as_instants(spark.read.parquet(*files)).withColumn("digest", xlsx.content_digest(F.col("content")))
+
+    return stored_parts(spark, "decoded_workbooks", table_path(tables_dir, "workbooks"), read, LANDING, "digest",
                         xlsx.decode_workbooks)
 
 
@@ -83,22 +86,32 @@ def upload_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observation table with every accepted upload folded in, replacing by file name.
 
-    Stores the merged table (partitioned by year), the accepted registrations
-    ``(source, year)`` and the quarantined landings next to it.
+    Stores the merged table by year, the accepted registrations
+    ``(source, year)`` and the quarantined landings next to it.  When files have
+    been uploaded since, only the years that they touch are written again.
     """
-    t = Tables(spark, tables_dir)
-    names = ("sheet_rows", "manifest", "workbooks", "aliases", "catalog", "layout_rules")
-    inputs = [table_path(tables_dir, n) for n in names]
-
-    def build() -> DataFrame:
-        archive = observation_table(spark, tables_dir)
-        return U.upsert(archive, classified_landings(spark, tables_dir), _status(spark, tables_dir), t.catalog)
-
-    merged = stored_table(spark, "merged_observations", inputs, build, partition_by=("year",))
-    status = upload_status(spark, tables_dir)
-    stored_table(spark, "accepted_registrations", inputs,
-                 lambda: U.latest_accepted(status).select("source", "year", "site_id", "landed_at"))
-    return merged.select(*N.OBS_COLUMNS)
+    catalog = Tables(spark, tables_dir).catalog
+    archive, status, landed = observation_table(spark, tables_dir), upload_status(spark, tables_dir), classified_landings(spark, tables_dir)
+    inputs = [[table_path(tables_dir, n) for n in names] for names in (ARCHIVE_INPUTS, ("workbooks",))]
+    state = [input_digest(spark, own) for own in inputs]
+    merged = YearlyTable(spark, "merged_observations", tables_dir.rstrip("/"))
+    before, registrations = merged.made_from or ([None, None], None)
+    if before == state:
+        return merged.read().select(*N.OBS_COLUMNS)
+
+    digests = decoded_landings(spark, tables_dir).where("record = 'status'").groupBy(*LANDING).agg(F.max("digest").alias("digest"))
+    winners = U.latest_accepted(status).join(digests, LANDING, "left")
+    target = scratch_path(spark, "tables", "accepted_registrations")
+    winners.write.parquet(target)
+    winners = spark.read.schema(winners.schema).parquet(target)
+    if before[0] == state[0]:
+        changed = U.changed_files(spark.read.schema(winners.schema).parquet(registrations), winners)
+        old = merged.read()
+        years = sorted(r.year for r in U.touched_years(old, archive, winners, changed).collect())  # a few dozen at most
+        merged.replace(U.merged_years(old, archive, landed, winners, changed, years, catalog), [state, target], years)
+    else:
+        merged.replace(U.upsert(archive, landed, status, catalog), [state, target])
+    return merged.read().select(*N.OBS_COLUMNS)
 
 
 def version_choices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,11 +118,16 @@ def _read(spark: SparkSession, published: str) -> DataFrame:
     return spark.read.schema(StructType.fromJson(schema)).parquet(target)
 
 
+def arranged(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of a partition together, so that it gets a few files of good size rather than one from every task."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
+
+
 def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` under a fresh folder of ``root`` and note the folder and its schema in the ready marker."""
     spark = df.sparkSession
     target = f"{root}/{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
+    writer = arranged(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -149,38 +154,95 @@ def stored_table(
 
 #: A table stored in this many parts is rewritten as one.
 MAX_PARTS = 20
+#: New input files are read by name up to this many; beyond that the whole input is.
+MAX_NAMED_FILES = 1000
 
 
 def stored_parts(
-    spark: SparkSession, name: str, path: str, rows: DataFrame, keys: Sequence[str], version: str, build: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, name: str, path: str, read: Callable[[Sequence[str]], DataFrame], keys: Sequence[str], version: str,
+    build: Callable[[DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
-    """The stored parts, by folder, that together hold ``build(rows)``, for an input table that grows.
-
-    ``path`` is the input table's path, ``rows`` its rows, ``keys`` what tells
-    them apart and ``version`` a column that changes with their content; ``build``
-    must return all of these for each row.  When the input has changed, only rows
-    with new keys are built, as one more part.  If rows have gone from the input
-    or changed, or a new one has the keys of another, all are built again.
+    """The stored parts, by folder, that together hold ``build`` of all rows, for an input table that grows.
+
+    ``path`` is the input table's path, and ``read`` gives the rows of some of its
+    files, with ``keys``, which tell them apart, and ``version``, a column that changes with
+    their content; ``build`` must return all of these for each row.  When files
+    have been added, only these are read, and their rows built as one more part.
+    When files were replaced, all rows are read to find the new ones.  If rows have gone
+    from the input or changed, or a new one has the keys of another, all are built again.
     """
     root = f"{work_dir(spark)}/monthgrid/tables/{name}/{hashlib.sha1(f'{code_fingerprint()}{path}'.encode()).hexdigest()}"
     digest, keys = input_digest(spark, [path]), list(keys)
     note = read_note(spark, _ready_path(root))
-    before, parts = json.loads(note) if note else (None, [])
+    before, parts, known, listed = json.loads(note) if note else (None, [], [], None)
     if before != digest:
+        listing = publish(_files(spark, path), f"{root}/{digest}-files")
+        added = _added_files(_read(spark, listed), _read(spark, listing)) if listed else None
+        rows = read(added or [path])
         if parts:
-            built = _union(spark, parts).select(*keys, version).distinct()
+            built = _union(spark, known)
             new = rows.join(built, [*keys, version], "left_anti")
-            if built.join(rows, [*keys, version], "left_anti").isEmpty() and new.join(built, keys, "left_semi").isEmpty():
-                rows = new
+            gone = not added and not built.join(rows, [*keys, version], "left_anti").isEmpty()
+            if gone or not new.join(built, keys, "left_semi").isEmpty():
+                parts, known, rows = [], [], read([path])
             else:
-                parts = []
+                rows = new
         if not parts or not rows.select(*keys).isEmpty():
             parts = [*parts, publish(build(rows), f"{root}/{digest}")]
+            known = [*known, publish(_read(spark, parts[-1]).select(*keys, version).distinct(), f"{root}/{digest}-keys")]
         if len(parts) > MAX_PARTS:
-            parts = [publish(_union(spark, parts), f"{root}/{digest}-whole")]
-        write_note(spark, _ready_path(root), json.dumps([digest, parts]))
+            parts, known = ([publish(_union(spark, own), f"{root}/{digest}-{kind}")] for kind, own in (("whole", parts), ("known", known)))
+        write_note(spark, _ready_path(root), json.dumps([digest, parts, known, listing]))
     return {json.loads(part)[0]: _read(spark, part) for part in parts}
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """Name, size and time of the files of a table; their content isn't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "length", "modificationTime")
+
+
+def _added_files(before: DataFrame, now: DataFrame) -> list[str] | None:
+    """The files added since, or None if others have changed or gone too, or if there are very many."""
+    if not before.join(now, before.columns, "left_anti").isEmpty():
+        return None
+    added = [r.path for r in now.join(before, before.columns, "left_anti").select("path").limit(MAX_NAMED_FILES + 1).collect()]
+    return added if len(added) <= MAX_NAMED_FILES else None
+
+
 def _union(spark: SparkSession, parts: Sequence[str]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, [_read(spark, part) for part in parts])
+
+
+class YearlyTable:
+    """A stored table of which single years can be replaced.
+
+    Each year's rows lie in a folder for the version that wrote them.  A note says
+    which version of each year counts, so a change becomes visible all at once,
+    and other years stay as they are.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, path: str) -> None:
+        self.spark = spark
+        self.root = f"{work_dir(spark)}/monthgrid/tables/{name}/{hashlib.sha1(path.encode()).hexdigest()}"
+        note = read_note(spark, _ready_path(self.root))
+        #: What the table was made from, the schema, and the version of each year.
+        self.made_from, self.schema, self.versions = json.loads(note) if note else (None, None, {})
+
+    def read(self) -> DataFrame:
+        schema = StructType.fromJson(self.schema)
+        paths = [f"{self.root}/year={year}/version={version}" for year, version in self.versions.items()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        found = self.spark.read.schema(schema.add("version", "string")).option("basePath", self.root).parquet(*paths)
+        return found.drop("version")
+
+    def replace(self, rows: DataFrame, made_from: object, years: Sequence[int] | None = None) -> None:
+        """Put ``rows`` in place of these ``years``, or of the whole table."""
+        version, schema = uuid.uuid4().hex, rows.schema.jsonValue()
+        arranged(rows, ["year"]).withColumn("version", F.lit(version)).write.mode("append").partitionBy("year", "version").parquet(self.root)
+        written = self.spark.read.schema(rows.schema.add("version", "string")).parquet(self.root).where(F.col("version") == version)
+        kept = {} if years is None else {y: v for y, v in self.versions.items() if int(y) not in years}
+        versions = kept | {str(r.year): version for r in written.select("year").distinct().collect()}
+        write_note(self.spark, _ready_path(self.root), json.dumps([made_from, schema, versions]))
+        self.made_from, self.schema, self.versions = made_from, schema, versions

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import hashlib
 import os
 import tempfile
 
@@ -11,8 +13,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from monthgrid.config import work_dir
 from monthgrid.operators import uploads as U
 from monthgrid.plans import archive, uploads
 from tests.tables import make_tables
@@ -125,6 +129,60 @@ def test_only_new_landings_are_decoded(spark):
     assert _landings(spark, folder) == [first[1:]]
 
 
+def _stored_years(folder):
+    """Files of the merged table by year."""
+    found = {}
+    for path in glob.glob(f"{work_dir(SparkSession.getActiveSession())}/monthgrid/tables/merged_observations/{hashlib.sha1(folder.encode()).hexdigest()}/year=*/*/*.parquet"):
+        found.setdefault(path.split("year=")[1][:4], set()).add((path, os.stat(path).st_mtime_ns))
+    return found
+
+
+def test_one_more_upload_reads_only_its_file_and_writes_only_its_years(spark):
+    folder = _tables()
+    path = f"{folder}/workbooks.parquet"
+    landed = pq.read_table(path)
+    os.remove(path)  # the test's own file gives way to a folder of files
+    os.mkdir(path)
+    pq.write_table(landed, f"{path}/part-1.parquet")
+    first = sorted(map(tuple, uploads.upsert_uploads(spark, folder).collect()), key=str)
+    before = _stored_years(folder)
+    assert set(before) == {"2024", "2025"}
+
+    # The first file is damaged on purpose, with size and time as they were: whoever reads it fails.
+    size, time = os.path.getsize(f"{path}/part-1.parquet"), os.stat(f"{path}/part-1.parquet").st_mtime_ns
+    columns = landed.drop_columns("content").append_column("content", pa.array([None] * len(landed), pa.binary()))
+    pq.write_table(columns, f"{path}/part-1.parquet")  # other columns stay readable
+    with open(f"{path}/part-1.parquet", "rb") as file:
+        short = file.read()
+    footer = int.from_bytes(short[-8:-4], "little") + 8
+    with open(f"{path}/part-1.parquet", "wb") as file:
+        file.write(short[:-footer] + b"\0" * (size - len(short)) + short[-footer:])
+    os.utime(f"{path}/part-1.parquet", ns=(time, time))
+    new = {"source": "s1/2023/n.xlsx", "site_id": 1, "year": 2023, "landed_at": T0 + dt.timedelta(days=9), "content": simple_workbook([("Atendimento familiar", [3])])}
+    pq.write_table(pa.Table.from_pylist([new], landed.schema), f"{path}/part-2.parquet")
+    spark.catalog.refreshByPath(path)
+    second = sorted(map(tuple, uploads.upsert_uploads(spark, folder).collect()), key=str)
+    assert [r for r in second if r[1] != "s1/2023/n.xlsx"] == first and len(second) == len(first) + 12
+    after = _stored_years(folder)
+    assert set(after) == {"2023", "2024", "2025"} and all(after[year] == before[year] for year in before)
+
+
+def test_merging_by_year_equals_merging_all(spark):
+    folder = _tables()
+    path = f"{folder}/workbooks.parquet"
+    schema, landed = pq.read_schema(path), pq.read_table(path).to_pylist()
+    later = {"landed_at": T0 + dt.timedelta(days=9), "content": simple_workbook([("Atendimento familiar", [3, 4])])}
+    moved = landed[2] | later | {"year": 2022}
+    archive_again = [r for r in landed if not r["source"].endswith("a.xlsx")]
+    for rows in (landed, [*landed, moved], [*landed, moved, landed[3] | later | {"year": 2022}], archive_again, []):
+        pq.write_table(pa.Table.from_pylist(rows, schema), path)
+        spark.catalog.refreshByPath(path)
+        found = uploads.upsert_uploads(spark, folder)
+        catalog = spark.read.parquet(f"{folder}/catalog.parquet")
+        whole = U.upsert(archive.observation_table(spark, folder), uploads.classified_landings(spark, folder), uploads._status(spark, folder), catalog)
+        assert sorted(map(str, found.collect())) == sorted(map(str, whole.select(found.columns).collect()))
+
+
 def test_corrected_content_is_decoded_again(spark):
     folder = _tables()
     path = f"{folder}/workbooks.parquet"
