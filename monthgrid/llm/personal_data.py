@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache, partial
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
 from itertools import accumulate
 
 import pyarrow as pa
@@ -25,10 +25,12 @@ from monthgrid.llm.corpus import slices, text_of
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
+#: Characters of a name before the @ that are permuted together.
+NAME_PART = 128
 
 #: What each kind looks like, surest first; a check follows.  A number that is found ends those beside it.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": r"(?<![\d.+])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "date": r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d?[/.]\d\d?[/.]\d{4})(?![/-]?\d)",
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
@@ -71,7 +73,9 @@ def permuted(value: int, size: int, key: bytes, kind: str) -> int:
 
 
 def _mixed(key: bytes, kind: str, size: int, n: int, half: int) -> int:
-    return int.from_bytes(blake2b(f"{kind}:{size}:{n}:{half}".encode(), key=key, digest_size=16).digest())
+    """A number as long as those it is added to, so that no part of a long value stays."""
+    start = blake2b(f"{kind}:{size}:{n}:{half}".encode(), key=key).digest()
+    return int.from_bytes(shake_256(start).digest(size.bit_length() // 16 + 16))
 
 
 def luhn(digits: str) -> int:
@@ -151,18 +155,23 @@ def _social(text: str, key: bytes) -> str | None:
 
 
 def _email(text: str, key: bytes) -> str:
-    """Permutes the letters and digits before the @, each within its own alphabet."""
+    """Permutes the letters and digits before the @, each within its own alphabet; very long names in parts."""
     local, at, domain = text.partition("@")
-    sizes = [10 if c.isdigit() else 26 if c.isalpha() else 1 for c in local]
+    starts = range(0, len(local), NAME_PART)
+    return "".join(_name(local[n : n + NAME_PART], key, f"{n or ''}{domain.lower()}") for n in starts) + at + domain
+
+
+def _name(text: str, key: bytes, within: str) -> str:
+    sizes = [10 if c.isdigit() else 26 if c.isalpha() else 1 for c in text]
     value = 0
-    for c, size in zip(local.lower(), sizes, strict=True):
+    for c, size in zip(text.lower(), sizes, strict=True):
         value = value * size + (int(c) if size == 10 else LETTERS.index(c) if size == 26 else 0)
-    value = permuted(value, math.prod(sizes), key, f"email{sizes}{domain.lower()}")
+    value = permuted(value, math.prod(sizes), key, f"email{sizes}{within}")
     new = []
-    for c, size in zip(reversed(local), reversed(sizes), strict=True):
+    for c, size in zip(reversed(text), reversed(sizes), strict=True):
         value, own = divmod(value, size)
         new.append(str(own) if size == 10 else (LETTERS[own].upper() if c.isupper() else LETTERS[own]) if size == 26 else c)
-    return "".join(reversed(new)) + at + domain
+    return "".join(reversed(new))
 
 
 PSEUDONYMS: dict[str, Callable[[str, bytes], str | None]] = {
@@ -274,6 +283,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     must have a right check digit, the others values that exist; what fails its
     check stays as it is.
     """
+    key = blake2b(key).digest()  # of any length
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").isNull().alias("missing"), text_of().alias("text"))
     done = rows.mapInArrow(partial(_replace, key), "doc_id long, missing boolean, text string, kinds array<string>")
     return done.select("doc_id", F.when(~F.col("missing"), F.col("text")).alias("text"), "kinds")

@@ -65,6 +65,7 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         *((F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:3])),
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        F.transform("secrets", lambda s: s["live"]).alias("live"),
         "n_live",
         "n_repositories",
     )

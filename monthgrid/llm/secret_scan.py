@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import accumulate
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ MIXED = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[
 #: The kinds of findings in the order in which they are listed.  The first three always count.
 KINDS = ("assign", "access", "hex", "mixed")
 FINDING = "array<struct<start int, kind int, end int, value long>>"
+SPANS = "array<struct<start int, kind int, end int, live boolean>>"
 
 
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = 2) -> DataFrame:
@@ -30,7 +34,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     way; other long mixed strings only when live.
 
     Returns for each row of ``docs``: ``doc_id``; ``text_key``, a hash of the
-    text; ``base`` and ``secrets``, arrays of (start, kind, end) sorted by start and
+    text; ``base`` and ``secrets``, arrays of (start, kind, end, live) sorted by start and
     kind, the first without the mixed strings; ``n_live``; and ``n_repositories``,
     the most that share one of the values.  Offsets are code points, ends
     exclusive.  A null owner or repository counts as one of its own; a null
@@ -50,13 +54,13 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     owners = values.groupBy("value", "owner").agg(F.count_distinct("repository").alias("n"))
     spread = owners.groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     judged = values.join(spread, "value").withColumn("live", F.col("owners") <= max_owners)
-    span = F.struct("start", "kind", "end")
+    span = F.struct("start", "kind", "end", "live")
     by_row = judged.groupBy("row").agg(
         F.sort_array(F.collect_list(F.when((F.col("kind") < 3) | F.col("live"), span))).alias("secrets"),
         F.count_if("live").alias("n_live"),
         F.max("repositories").alias("n_repositories"),
     )
-    none = F.array().cast("array<struct<start int, kind int, end int>>")
+    none = F.array().cast(SPANS)
     secrets = F.coalesce("secrets", none)
     return scanned.join(by_row, "row", "left").select(
         "doc_id",
@@ -68,31 +72,40 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     )
 
 
-def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with ``mask`` in place of each secret that ``find_secrets`` finds in ``text``."""
-    found = find_secrets(docs).where(F.size("secrets") > 0).select("doc_id", "text_key", "secrets").dropDuplicates(["doc_id", "text_key"])
+def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", examples: bool = False) -> DataFrame:
+    """``docs`` with ``mask`` in place of each live secret that ``find_secrets`` finds in ``text``.
+
+    Values that many owners have copied are no secret and stay, unless ``examples``
+    are masked as well.  Null texts stay null; repeated rows are masked alike.
+    """
+    wanted = F.filter("secrets", lambda s: s["live"] | F.lit(examples)).alias("secrets")
+    found = find_secrets(docs).select("doc_id", "text_key", wanted).where(F.size("secrets") > 0).dropDuplicates(["doc_id", "text_key"])
     found = settled(found, "masked").alias("found")
     same = F.col("docs.doc_id").cast("long").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64("docs.text") == F.col("found.text_key"))
-    text = F.when(F.col("found.secrets").isNull(), F.col("docs.text")).otherwise(masked(F.col("docs.text"), F.col("found.secrets"), mask))
-    columns = [text.alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns]
-    return docs.alias("docs").join(found, same, "left").select(columns)
+    joined = docs.alias("docs").join(found, same, "left")
+    hidden = F.pandas_udf(lambda texts, spans: _masked(mask, texts, spans), "string")
+    text = F.when(F.col("found.secrets").isNull(), F.col("docs.text")).otherwise(hidden(F.when(F.col("found.secrets").isNotNull(), F.col("docs.text")), F.col("found.secrets")))
+    return joined.select([text.alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns])
 
 
-def listed(spans: Column) -> Column:
-    """Spans as text: kind:start:end, joined by commas."""
-    names = F.array(*map(F.lit, KINDS))
-    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])))
+def _masked(mask: str, texts: pd.Series, spans: pd.Series) -> pd.Series:
+    return pd.Series([masked(text, own, mask) if own is not None else None for text, own in zip(texts, spans, strict=True)], dtype=object)
 
 
-def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """``text`` with each span replaced by ``mask``; overlapping spans become one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+def masked(text: str, spans: Iterable[Mapping[str, int]], mask: str = "[SECRET]") -> str:
+    """``text`` with each span replaced by ``mask``; a span that begins within the one before it joins it."""
+    pieces, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            pieces += text[at : span["start"]], mask
+        at = max(at, span["end"])
+    return "".join([*pieces, text[at:]])
 
-    def step(done: Column, s: Column) -> Column:
-        more = F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mask))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] < done["at"], done["text"]).otherwise(more).alias("text"))
 
-    return F.aggregate(spans, start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+def listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    names = F.array(*map(F.lit, KINDS))
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,5 +123,11 @@ def _findings(text: str) -> list[tuple[int, int, int, int]]:
         found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     base = list(found)
-    found += [(m.start(), 3, m.end(), m[0]) for m in MIXED.finditer(text) if not any(m.start() < b[2] and b[0] < m.end() for b in base)]
+    # Where base findings lie: up to each start, how far they reach.
+    base.sort()
+    starts, ends = [b[0] for b in base], list(accumulate((b[2] for b in base), max))
+    for m in MIXED.finditer(text):
+        before = bisect_left(starts, m.end())
+        if not before or ends[before - 1] <= m.start():
+            found.append((m.start(), 3, m.end(), m[0]))
     return [(a, kind, b, xxh64_intdigest(value.encode()) - (1 << 63)) for a, kind, b, value in found]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -110,6 +111,23 @@ def test_forms_of_dates_and_phone_numbers():
         assert pseudonymised(text, b"key") == (text, [])
 
 
+def test_long_names_and_runs():
+    # All addresses here are made up for the test.
+    name = "abcdefgh" * 10
+    new = pseudonymised(f"{name}@x.example", b"key")[0].partition("@")[0]
+    assert len(new) == 80 and sum(a == b for a, b in zip(name, new, strict=True)) < 20 and new[:8] != name[:8]
+    began = time.process_time()
+    for text in ("a" * 1_000_000 + " @", "1" * 1_000_000 + " @", "a" * 500_000 + "@x.example"):
+        assert len(pseudonymised(text, b"key")[0]) == len(text)
+    assert time.process_time() - began < 5
+
+
+def test_keys_of_any_length(spark):
+    docs = spark.createDataFrame([(1, "mail me.1@x.example")], "doc_id long, text string")
+    found = {replace_personal_data(docs, key).first().text for key in (b"", b"k", b"k" * 100, b"k" * 101)}
+    assert len(found) == 4
+
+
 def test_pseudonyms_for_a_table(spark):
     found = replace_personal_data(documents(spark, [*numbered(), (1000, "mail me.1@x.example")]), b"k").collect()
     assert sum(r.text is None for r in found) == 2
