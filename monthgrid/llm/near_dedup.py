@@ -23,6 +23,8 @@ from monthgrid.llm.corpus import settled, slices, text_of
 
 #: The seed of the shingle hashes.
 SEED = 42
+#: Fingerprints of a cell that are compared in one piece.
+CROWDED = 4096
 
 
 def mark_near_copies(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
@@ -44,8 +46,7 @@ def mark_near_copies(docs: DataFrame, words: int = 4, distance: int = 4) -> Data
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     first = prints.groupBy("fingerprint").agg(F.min(own).alias("first"))
     cells = first.select("fingerprint").mapInArrow(_cells, "cell long, fingerprint long")
-    links = cells.repartition("cell").sortWithinPartitions("cell", "fingerprint").mapInArrow(partial(_links, distance), "a long, b long")
-    roots = components(links).withColumnRenamed("node", "fingerprint")
+    roots = components(near_pairs(cells, distance)).withColumnRenamed("node", "fingerprint")
 
     rooted = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("keep"))
@@ -53,6 +54,30 @@ def mark_near_copies(docs: DataFrame, words: int = 4, distance: int = 4) -> Data
     return prints.join(kept, "fingerprint", "left").select("doc_id", "text_key", "fingerprint", F.col("keep.doc_id").alias("component_id"), own.eqNullSafe(F.col("keep")).alias("kept"))
 
 
+def near_pairs(cells: DataFrame, distance: int, limit: int = CROWDED) -> DataFrame:
+    """Links (``a``, ``b``) that connect all fingerprints within ``distance`` that share a ``cell``.
+
+    Cells of more than ``limit`` fingerprints are split first.  A cell says something
+    about one half of the bits.  The other half is cut into more pieces than bits
+    may differ, so two near fingerprints agree in one of them at least, and meet
+    in the part of the cell for that piece.
+    """
+
+    def compared(rows: DataFrame, limit: int | None) -> DataFrame:
+        return rows.repartition("cell").sortWithinPartitions("cell", "fingerprint").mapInArrow(partial(_links, distance, limit), "a long, b long, cell long")
+
+    found = settled(compared(cells, limit), "links")
+    crowded = found.where("b is null").select("cell", F.col("a").alias("fingerprint"))
+    upper_half = F.shiftright("cell", 32).bitwiseAND(1) == 1
+    other = F.when(upper_half, F.col("fingerprint")).otherwise(F.shiftrightunsigned("fingerprint", 32)).bitwiseAND(0xFFFFFFFF)
+    pieces = max(distance + 1, 3)
+    width = -(-32 // pieces)
+    # The cell takes 33 bits, the number of the piece three more.
+    parts = [F.shiftright(other, n * width).bitwiseAND((1 << width) - 1) * F.lit(1 << 36) + F.lit((n + 1) << 33) + F.col("cell") for n in range(pieces)]
+    split = crowded.select(F.explode(F.array(*parts)).alias("cell"), "fingerprint")
+    return found.where("b is not null").unionByName(compared(split, None)).select("a", "b")
+
+
 def drop_near_copies(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
     """``docs`` with one document of each group that ``mark_near_copies`` finds."""
     marks = mark_near_copies(docs, words, distance)
@@ -108,33 +133,47 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(cells)), pa.array(np.concatenate(members))], ["cell", "fingerprint"])
 
 
-def _links(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(distance: int, limit: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link the fingerprints of each cell; rows come sorted by cell.
 
-    The last cell of a batch may go on in the next one and waits for it.
+    The last cell of a batch may go on in the next one and waits for it.  Cells with
+    more than ``limit`` rows aren't compared: their rows come back, without ``b``.
     """
-    waiting: list[pa.RecordBatch] = []
+    cells, prints = np.empty(0, np.int64), np.empty(0, np.int64)
+    crowded = None  # the cell whose rows come back as they arrive
     for batch in batches:
-        cell = batch.column("cell").to_numpy()
-        if not len(cell):
+        cells = np.concatenate([cells, batch.column("cell").to_numpy()])
+        prints = np.concatenate([prints, batch.column("fingerprint").to_numpy()])
+        if not len(cells):
             continue
-        cut = int(np.searchsorted(cell, cell[-1]))
-        if cut or waiting and waiting[-1].column("cell")[0].as_py() != cell[-1]:
-            yield _linked(distance, [*waiting, batch.slice(0, cut)])
-            waiting = []
-        waiting.append(batch.slice(cut))
-    if waiting:
-        yield _linked(distance, waiting)
-
-
-def _linked(distance: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        cut = int(np.searchsorted(cells, cells[-1]))
+        yield from _compared(distance, limit, cells[:cut], prints[:cut], crowded)
+        cells, prints = cells[cut:], prints[cut:]
+        if cells[0] == crowded or limit and len(cells) > limit:
+            crowded = cells[0]
+            yield from _compared(distance, limit, cells, prints, crowded)
+            cells, prints = cells[:0], prints[:0]
+    yield from _compared(distance, limit, cells, prints, crowded)
+
+
+def _compared(distance: int, limit: int | None, cells: np.ndarray, prints: np.ndarray, crowded: int | None) -> Iterator[pa.RecordBatch]:
+    """The links of whole cells, and the rows of crowded ones."""
+    if not len(cells):
+        return
+    _, at, size = np.unique(cells, return_inverse=True, return_counts=True)
+    many = (size[at] > limit) | (cells == crowded) if limit else np.zeros(len(cells), bool)
+    a, b = _linked(distance, cells[~many], prints[~many])
+    nothing = pa.nulls(int(many.sum()), pa.int64())
+    columns = [pa.array(np.concatenate([a, prints[many]])), pa.concat_arrays([pa.array(b), nothing]), pa.concat_arrays([pa.nulls(len(b), pa.int64()), pa.array(cells[many])])]
+    yield pa.RecordBatch.from_arrays(columns, ["a", "b", "cell"])
+
+
+def _linked(distance: int, cell: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all fingerprints of a cell that are within ``distance``, as few as possible.
 
     Compares each row with the next one of its cell, with the one after that,
     and so on; a pair that is connected already needs no link.
     """
-    cell = np.concatenate([p.column("cell").to_numpy() for p in parts])
-    prints = np.concatenate([p.column("fingerprint").to_numpy() for p in parts])
     parent = np.arange(len(cell))
     found: list[tuple[int, int]] = []
     at, shift = np.arange(len(cell)), 1
@@ -152,7 +191,7 @@ def _linked(distance: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
                 found.append((i, i + shift))
         shift += 1
     pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(prints[pairs[:, 0]]), pa.array(prints[pairs[:, 1]])], ["a", "b"])
+    return prints[pairs[:, 0]], prints[pairs[:, 1]]
 
 
 def _roots(parent: np.ndarray, at: np.ndarray) -> np.ndarray:
