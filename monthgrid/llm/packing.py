@@ -7,7 +7,7 @@ tokens.  Workers then look up where the n-th piece of a length goes.
 
 from __future__ import annotations
 
-import json
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
@@ -115,21 +115,20 @@ class Plan:
 class Words:
     """Encodes texts word by word, each different word once; ids are packed 32-bit numbers."""
 
-    def __init__(self, path: str, limit: int = 250_000) -> None:
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, limit: int = 100_000) -> None:
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a worker has one core
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-        # The same vocabulary for words that are already small and split from signs.
-        settings = json.loads(self.tokenizer.to_str())
-        suffix = settings["model"].get("end_of_word_suffix")
+        suffix = self.tokenizer.model.end_of_word_suffix
         if not suffix:
             raise ValueError(f"{path}: its tokens don't tell where a word ends")
-        split = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        settings |= {"added_tokens": [], "normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, split]}}
-        self.simple = Tokenizer.from_str(json.dumps(settings))
-        vocabulary = settings["model"]["vocab"]
+        vocabulary = self.tokenizer.get_vocab()
         self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.is_last[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        #: How the tokenizer prepares texts, and all that words need which are already small and split from signs.
+        self.usual = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.simple = None, pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         #: Ids of words and parts: those seen lately, and those seen before; what isn't seen again is forgotten.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -185,7 +184,9 @@ class Words:
 
     def _simple_ids(self, words: list[str]) -> list[bytes]:
         """Many words as one text: each ends with a token that ends a word."""
-        ids = np.array(self.simple.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = self.simple
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = self.usual
         ends = 4 * (np.flatnonzero(self.is_last[ids]) + 1)
         packed = ids.tobytes()
         own = iter([packed[a:b] for a, b in zip([0, *ends], ends, strict=False)])
@@ -211,7 +212,7 @@ def token_pieces(docs: DataFrame, capacity: int = 4096, end: int = 1, vocabulary
 
 def _cut(capacity: int, end: int, vocabulary: str, folder: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words, last = _words(vocabulary_path(vocabulary, folder)), np.array([end], "<u4")
-    for batch in slices(batches, 4 * ROWS):
+    for batch in slices(batches, 2 * ROWS):
         found = []
         ids, starts = words.encode(batch.column("text"))
         for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), starts.tolist(), starts[1:].tolist(), strict=False):
