@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthgrid.config import scratch_path, tune_session
+from monthgrid.operators import houses as H
 from monthgrid.operators import normalize as N
 from monthgrid.operators import quality as Q
 from monthgrid.operators import registrations as R
@@ -149,6 +150,17 @@ def consolidate_best_versions(spark: SparkSession, tables_dir: str) -> DataFrame
     return N.observations(archive.select(columns).unionByName(landed.select(columns)), Tables(spark, tables_dir).catalog)
 
 
+def house_resident_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, whether each house's residents agree with its admissions and departures.
+
+    Stores the loaded files that belong to no house under ``runs/files_without_house``.
+    """
+    t = Tables(spark, tables_dir)
+    obs = upsert_uploads(spark, tables_dir)
+    H.files_without_house(obs, t.house_files).write.parquet(scratch_path(spark, "runs", "files_without_house"))
+    return H.resident_balance(obs, t.house_files, t.houses)
+
+
 def volume_revisions(spark: SparkSession, tables_dir: str, years: Sequence[int] = range(2021, 2028)) -> DataFrame:
     """How the volume per area and year changed from one New Year to the next, as files arrived late or replaced others."""
     t = Tables(spark, tables_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from monthgrid.operators import metrics, models, quality, registrations, stats
+from monthgrid.operators import houses, metrics, models, quality, registrations, stats
 
 INF = float("inf")
 T1, T2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
@@ -103,3 +103,16 @@ def test_one_version_of_each_document_is_chosen(spark):
     assert {r.source: (r.year, r.choice) for r in found.collect()} == {
         "s1/a_v1.xlsx": (2024, "rejected"), "s1/A v2.xlsx": (2024, "rejected"), "s1/a_versa\u0303o final.xlsx": (2024, "chosen"),
         "s2/a_v1.xlsx": (2022, "chosen"), "s2/a_vb.xlsx": (2021, "chosen"), "s3/b_v1.xlsx": (None, "unregistered")}
+
+
+def test_residents_of_a_house(spark):
+    rows = [(1, "a", 1, "res_current", 10.0), (1, "a", 2, "res_current", 12.0), (1, "b", 2, "res_current", 14.0), (1, "a", 2, "house_admissions", 4.0),
+            (1, "a", 2, "house_exits", 1.0), (1, "a", 2, "house_runaways", 1.0), (1, "a", 2, "house_exits", INF),
+            (1, "a", 4, "res_current", 9.0), (1, "a", 4, "house_admissions", 0.0), (1, "a", 5, "house_exits", 1.0), (2, "c", 1, "care_family", None), (3, "unlisted", 1, "res_current", 5.0)]
+    files = spark.createDataFrame([("a", 7), ("b", 7), ("c", 8)], "source string, house_id long")
+    names = spark.createDataFrame([(7, 1, "Casa ")], "house_id long, site_id long, house_name string")
+    found = houses.resident_balance(_obs(spark, rows), files, names)
+    assert sorted((r[0], r[1], r[2], r[3].month, *tuple(r)[4:]) for r in found.collect()) == [
+        (7, 1, "Casa ", 1, 10.0, None, None, None, None), (7, 1, "Casa ", 2, 13.0, 4.0, 2.0, 12.0, 1.0),
+        (7, 1, "Casa ", 4, 9.0, 0.0, None, None, None), (7, 1, "Casa ", 5, None, None, None, None, None), (8, None, None, 1, None, None, None, None, None)]
+    assert [r.source for r in houses.files_without_house(_obs(spark, rows), files).collect()] == ["unlisted"]
