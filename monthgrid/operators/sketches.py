@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import unicodedata
-from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthgrid.config import ship_package
@@ -41,60 +41,20 @@ def distinct_labels_by_site(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(counts: dict, k: int) -> None:
-    """Keep at most k counters: subtract the (k+1)-th largest from all, drop the non-positive."""
-    if len(counts) <= k:
-        return
-    cut = sorted(counts.values(), reverse=True)[k]
-    for key in [key for key, c in counts.items() if c <= cut]:
-        del counts[key]
-    for key in counts:
-        counts[key] -= cut
-
-
-def _summaries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            vc = pdf["item"].value_counts(dropna=False)
-            total += int(vc.sum())
-            for item, c in vc.items():
-                counts[item] = counts.get(item, 0) + int(c)
-            _misra_gries(counts, k)
-        rows = [(item, c) for item, c in counts.items()] + [(None, -total)]
-        yield pd.DataFrame(rows, columns=["item", "count"])
-
-    return run
-
-
-def frequent_items(df: DataFrame, col: str, support: float = 0.01, k: int = 299) -> DataFrame:
+def frequent_items(df: DataFrame, col: str, support: float = 0.01) -> DataFrame:
     """Items of ``col`` seen more than ``support`` of the time, with bounded memory.
 
-    Each task keeps a Misra-Gries summary of at most ``k`` counters; summaries
-    merge by adding counters and subtracting the (k+1)-th largest.  Estimates
-    never exceed the true count and fall short by at most N / (k + 1), N the
-    number of rows, so with the default every item above 1% is reported, and
-    only items above 0.5% can be (estimate of at least 0.5% of N).  Returns
-    ``item`` and ``est_count``.
+    One frequent-items sketch counts them.  It tracks so many items that its counts
+    are at most a quarter of ``support`` off, so every item above ``support`` is
+    reported, and none below half of it.  Returns ``item`` and ``est_count``; NULL
+    isn't an item.
     """
-    ship_package(df.sparkSession)
-    items = df.select(F.col(col).alias("item"))
-    summaries = items.mapInPandas(_summaries(k), "item string, count long")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("c"))
-    # The k + 1 largest merged counters, plus the row carrying the total count
-    # (item NULL, negative): at most k + 2 rows, handled by one window.
-    top = merged.where(F.col("item").isNotNull()).orderBy(F.col("c").desc(), F.col("item")).limit(k + 1)
-    rows = top.unionByName(merged.where(F.col("item").isNull()))
-    everything = Window.partitionBy()
-    is_item = F.col("item").isNotNull()
-    n_items = F.count(F.when(is_item, 1)).over(everything)
-    cut = F.when(n_items > k, F.min(F.when(is_item, F.col("c"))).over(everything)).otherwise(F.lit(0))
-    total = -F.sum(F.when(~is_item, F.col("c"))).over(everything)
-    out = rows.withColumn("est_count", F.col("c") - cut).withColumn("_min", total * (support / 2))
-    return out.where(is_item & (F.col("est_count") > 0) & (F.col("est_count") >= F.col("_min"))).select(
-        "item", F.col("est_count").cast("long").alias("est_count")
+    tracked = math.ceil(16 / support)
+    top = df.agg(
+        F.count(col).alias("n"), F.expr(f"approx_top_k(`{col}`, {math.ceil(2 / support)}, {tracked})").alias("top")
     )
+    found = top.select("n", F.inline("top"))
+    return found.where(F.col("count") >= F.col("n") * (0.75 * support)).select("item", F.col("count").alias("est_count"))
 
 
 def nfc_lower_series(s: pd.Series) -> pd.Series:

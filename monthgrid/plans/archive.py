@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from monthgrid.config import tune_session
 from monthgrid.functions import parse_cell
+from monthgrid.operators import corrections as C
 from monthgrid.operators import normalize as N
 from monthgrid.operators import quality as Q
 from monthgrid.operators import registrations as R
@@ -121,6 +122,19 @@ def unknown_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def recover_misspelt_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly values of the registered rows that load only once misspelt labels are corrected."""
+    t = Tables(spark, tables_dir)
+    registered = R.latest_registration(t.manifest).select("source", "year")
+    classified = classified_rows(spark, tables_dir).join(registered, "source", "left_semi")
+    gained = C.recovered_rows(classified, N.Layout.from_rules(t.layout_rules), t.aliases).join(registered, "source")
+    typed = t.sheet_rows.select("source", "row_idx", "label", "cells")
+    rows = gained.join(typed, ["source", "row_idx"]).dropDuplicates(["source", "row_idx"])
+    return N.coerce_values(N.unpivot_months(rows)).select(
+        "site_id", "source", "year", "row_idx", "month", "label", "corrected", "indicator", "value"
+    )
+
+
 def audit_archive_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicators, filled and missing cells of every audited archive file."""
     return Q.archive_completeness(classified_rows(spark, tables_dir))
