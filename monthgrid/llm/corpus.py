@@ -17,8 +17,13 @@ BATCH_BYTES = "8m"
 
 
 def _small_batches(spark: SparkSession) -> None:
-    """Texts are long, so the usual 64 MB batches would take a good part of an executor's memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    """Texts are long, so the usual 64 MB batches would take a good part of an executor's memory.
+
+    A limit that the session has already stays.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, BATCH_BYTES)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

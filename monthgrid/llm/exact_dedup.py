@@ -31,7 +31,8 @@ def mark_copies(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     is replaced by one space.  Returns a row for each row of ``docs``:
     ``doc_id``, ``keep_id`` (the smallest id among the equal texts),
     ``group_size``, ``kept`` and ``text_sha256`` of the normalised text; with
-    ``whole_rows`` also ``document``, a struct of all input columns.
+    ``whole_rows`` also ``document``, a struct of all input columns, for the rows
+    that are kept; for most others it is null.
 
     A null text equals the empty one.  Null ids count as larger than all
     others.  Where rows repeat with the same id and text, exactly one is kept.
@@ -42,7 +43,7 @@ def mark_copies(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     order = [F.substring("content", 1, LEAD), F.col("text_sha256"), F.col("doc_id").asc_nulls_last()]
     schema = T.StructType(
         [T.StructField("doc_id", T.LongType()), T.StructField("keep_id", T.LongType()), T.StructField("group_size", T.LongType()), T.StructField("kept", T.BooleanType())]
-        + [T.StructField("text_sha256", T.StringType()), T.StructField("at_edge", T.BooleanType()), rows.schema["document"]]
+        + [T.StructField("text_sha256", T.StringType()), T.StructField("at_edge", T.BooleanType()), T.StructField("document", rows.schema["document"].dataType)]
     )
     found = settled(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_runs, schema), "copies")
 
@@ -64,7 +65,9 @@ def mark_copies(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find the runs of equal texts in a sorted partition.
 
-    ``waiting`` holds the rows of the run that is still open at a batch's end.
+    ``waiting`` holds the rows of the run that is still open at a batch's end.  Only
+    the first row of a run may be kept, so the others leave their documents behind:
+    a text with very many copies is held once.
     """
     waiting: list[pa.RecordBatch] = []
     last, edge = None, True
@@ -76,8 +79,9 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same[0] = last is not None and text[0].as_py() == last
         same[1:] = pc.equal(text.slice(1), text.slice(0, len(text) - 1)).to_numpy(zero_copy_only=False)
         last = text[len(text) - 1].as_py()
-        rows = batch.select(["doc_id", "text_sha256", "document"])
         starts = np.flatnonzero(~same)
+        document = batch.column("document").take(pa.array(np.arange(len(same)), mask=same))
+        rows = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_sha256"), document], ["doc_id", "text_sha256", "document"])
         if not len(starts):
             waiting.append(rows)
             continue

@@ -39,14 +39,18 @@ def domain_and_suffix(host: Column) -> tuple[Column, Column]:
     return domain, suffix
 
 
-def reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
+#: A group's prior counts for at least and at most so many pages.
+STRENGTHS = (1.0, 1000.0)
+
+
+def reputation(outcomes: DataFrame, z: float = 1.645, strengths: tuple[float, float] = STRENGTHS) -> DataFrame:
     """Estimate each host's share of good pages, with its lower bound.
 
     ``outcomes`` has a row for each judged page: ``host`` and ``good`` (boolean).
     Shares are shrunk from host to registered domain to suffix (see
     ``domain_and_suffix``) to all pages: each level's share is the prior mean of
     the one below, and how strongly it holds follows from how much the shares
-    below differ beyond chance.
+    below differ beyond chance, within ``strengths``.
 
     Returns ``host``, ``domain``, ``suffix``, and for each of them ``<level>_mean`` and
     ``<level>_bound``: the mean of the beta posterior less ``z`` standard deviations;
@@ -60,9 +64,9 @@ def reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     n, k = _together(suffixes).first()
     share = (k + 1) / (n + 2) if n else 0.5
     overall, bound = F.lit(share), F.lit(share - z * math.sqrt(share * (1 - share) / ((n or 0) + 3)))
-    found = _posterior(suffixes, "suffix", overall, z)
-    found = _posterior(domains.join(found, "suffix"), "domain", F.col("suffix_mean"), z)
-    return _posterior(hosts.join(found.drop("suffix"), "domain"), "host", F.col("domain_mean"), z).withColumn("all_bound", bound)
+    found = _posterior(suffixes, "suffix", overall, z, strengths)
+    found = _posterior(domains.join(found, "suffix"), "domain", F.col("suffix_mean"), z, strengths)
+    return _posterior(hosts.join(found.drop("suffix"), "domain"), "host", F.col("domain_mean"), z, strengths).withColumn("all_bound", bound)
 
 
 def _together(groups: DataFrame, *by: str) -> DataFrame:
@@ -71,14 +75,15 @@ def _together(groups: DataFrame, *by: str) -> DataFrame:
     return groups.groupBy(*by).agg(F.sum(n).alias("n"), (F.sum(n) * F.sum(k / (n + 1)) / F.sum(n / (n + 1))).alias("k"))
 
 
-def _posterior(groups: DataFrame, level: str, prior: Column, z: float) -> DataFrame:
+def _posterior(groups: DataFrame, level: str, prior: Column, z: float, strengths: tuple[float, float]) -> DataFrame:
     """Add mean, bound and the strength of the prior for the groups of one level."""
     # Method of moments: the spread of shares around their priors, less what chance explains.
     error = F.col("k") / F.col("n") - prior
     chance = prior * (1 - prior)
     spread, expected, weight = groups.agg(F.sum(F.col("n") * error * error), F.sum(chance), F.sum(F.col("n") * chance)).first()
     between = max((spread or 0) - (expected or 0), 0) / weight if weight else 0
-    strength = F.lit(float(min(max(1 / between - 1, 1), 1000)) if between else 1000.0)
+    least, most = strengths
+    strength = F.lit(float(min(max(1 / between - 1, least), most)) if between else float(most))
     mean = (F.col("k") + strength * prior) / (F.col("n") + strength)
     bound = mean - z * F.sqrt(mean * (1 - mean) / (F.col("n") + strength + 1))
     return groups.withColumns({f"{level}_mean": mean, f"{level}_bound": bound, f"{level}_strength": strength}).drop("n", "k")
@@ -104,8 +109,9 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (
     domain, suffix = domain_and_suffix(F.col("host"))
     hosts = urls.select("host").distinct().withColumns({"domain": domain, "suffix": suffix})
     hosts = hosts.join(known.select("host", "host_bound"), "host", "left").join(domains, "domain", "left")
-    hosts = hosts.join(F.broadcast(suffixes), "suffix", "left").crossJoin(F.broadcast(known.agg(F.first("all_bound").alias("all_bound"))))
-    hosts = hosts.select("host", F.coalesce("host_bound", "domain_bound", "suffix_bound", "all_bound").alias("bound"))
+    every = known.select("all_bound").first()  # the same in all rows
+    bounds = ["host_bound", "domain_bound", "suffix_bound", F.lit(every.all_bound if every else None).cast("double")]
+    hosts = hosts.join(suffixes, "suffix", "left").select("host", F.coalesce(*bounds).alias("bound"))
 
     rule, verdict = F.lit(None).cast("string"), F.when(F.coalesce("bound", F.lit(1.0)) >= least, "allow").otherwise("block")
     for decision, name, start in sorted(rules, key=lambda r: len(r[1] + r[2])):  # the longest is asked first
