@@ -3,8 +3,8 @@
 A derived table (the consolidated observations, say) is written once per
 version of its inputs and read back by every job that needs it, the way a
 data team keeps a curated table next to the raw ones.  The version is a digest
-of the input files' paths, sizes and modification times, so new or replaced
-input files produce a new table instead of a stale read.  A table becomes
+of the input tables' paths, sizes and modification times, so new or replaced
+input tables produce a new table instead of a stale read.  A table becomes
 visible only when its ready marker is written, after the data commit.
 """
 
@@ -40,26 +40,52 @@ def code_fingerprint() -> str:
 
 
 def input_digest(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Digest of the code and of every file under ``paths``: name, size and modification time.
+    """Digest of the code and of the state of the tables at ``paths``.
+
+    A table that is one file, or that a Spark job wrote, tells its state by itself
+    (see ``_stamp``), so no job runs over it.  The files of others are listed.
+    """
+    h = hashlib.sha1(code_fingerprint().encode())
+    for path in paths:
+        h.update(f"{path}|{_stamp(spark, path) or _listing_digest(spark, path)}|".encode())
+    return h.hexdigest()
+
+
+#: File systems that keep the time of a folder's last change; object stores don't.
+FOLDER_TIMES = ("file", "hdfs", "viewfs")
+
+
+def _stamp(spark: SparkSession, path: str) -> str | None:
+    """Size and time of a single file; for a folder, its time and that of the marker every Spark job leaves when it commits.
+
+    None for a folder without such times, or where the session can't ask the file system.
+    """
+    try:
+        jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    except AttributeError:  # Spark Connect
+        return None
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(conf)
+    if not files.exists(where):
+        return None
+    table = files.getFileStatus(where)
+    if table.isFile():
+        return f"{table.getLen()}|{table.getModificationTime()}"
+    marker = jvm.org.apache.hadoop.fs.Path(where, "_SUCCESS")
+    if files.getUri().getScheme() not in FOLDER_TIMES or not files.exists(marker):
+        return None
+    return f"{table.getModificationTime()}|{files.getFileStatus(marker).getModificationTime()}"
+
+
+def _listing_digest(spark: SparkSession, path: str) -> str:
+    """Digest of name, size and time of every file under ``path``.
 
     Only file metadata is read (the binary file source prunes the content),
     and it is reduced on the executors to an order-independent fingerprint
     (count, XOR and sum of per-file hashes), so a table of millions of files
     never passes through the driver as a list.
     """
-    meta = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(list(paths))
-        .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
-        .agg(F.count("*").alias("n"), F.bit_xor("h").alias("x"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s"))
-        .first()
-    )
-    h = hashlib.sha1(code_fingerprint().encode())
-    for p in paths:
-        h.update(p.encode())
-    h.update(f"{meta['n']}|{meta['x']}|{meta['s']}".encode())
-    return h.hexdigest()
+    return hashlib.sha1(content_digest(_files(spark, path)).encode()).hexdigest()
 
 
 def content_digest(df: DataFrame) -> str:
@@ -172,7 +198,8 @@ def stored_parts(
     from the input or changed, or a new one has the keys of another, all are built again.
     """
     root = f"{work_dir(spark)}/monthgrid/tables/{name}/{hashlib.sha1(f'{code_fingerprint()}{path}'.encode()).hexdigest()}"
-    digest, keys = input_digest(spark, [path]), list(keys)
+    # Files may land here without a Spark job, so they are always listed.
+    digest, keys = _listing_digest(spark, path), list(keys)
     note = read_note(spark, _ready_path(root))
     before, parts, known, listed = json.loads(note) if note else (None, [], [], None)
     if before != digest:
