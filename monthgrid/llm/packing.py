@@ -115,7 +115,7 @@ class Plan:
 class Words:
     """Encodes texts word by word, each different word once; ids are packed 32-bit numbers."""
 
-    def __init__(self, path: str, limit: int = 200_000) -> None:
+    def __init__(self, path: str, limit: int) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a worker has one core
@@ -194,24 +194,25 @@ class Words:
 
 
 @lru_cache(1)
-def _words(path: str) -> Words:
-    return Words(path)
+def _words(path: str, limit: int) -> Words:
+    return Words(path, limit)
 
 
-def token_pieces(docs: DataFrame, capacity: int = 4096, end: int = 1, vocabulary: str = "word_bpe_49k.json", folder: str | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, capacity: int = 4096, end: int = 1, vocabulary: str = "word_bpe_49k.json", folder: str | None = None, remembered: int = 200_000) -> DataFrame:
     """Cut each document's tokens, followed by the id ``end``, into pieces of at most ``capacity``.
 
     Returns for each piece ``doc_id``, ``piece`` (from 0), ``start`` (tokens of
     the document before it), ``length`` and ``ids_crc32``, the CRC-32 of its ids
     as little-endian 32-bit numbers.  A null or empty text is one piece of length
-    1.  Repeated rows give repeated pieces.
+    1.  Repeated rows give repeated pieces.  Each worker remembers the ids of about
+    ``remembered`` to twice as many words; fewer take less memory and more time.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    return rows.mapInArrow(partial(_cut, capacity, end, vocabulary, folder), PIECE)
+    return rows.mapInArrow(partial(_cut, capacity, end, vocabulary, folder, remembered), PIECE)
 
 
-def _cut(capacity: int, end: int, vocabulary: str, folder: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words, last = _words(vocabulary_path(vocabulary, folder)), np.array([end], "<u4")
+def _cut(capacity: int, end: int, vocabulary: str, folder: str | None, remembered: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words, last = _words(vocabulary_path(vocabulary, folder), remembered), np.array([end], "<u4")
     for batch in slices(batches, 4 * ROWS):
         found = []
         ids, starts = words.encode(batch.column("text"))
