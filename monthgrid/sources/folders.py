@@ -12,11 +12,12 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthgrid.config import default_parallelism, scratch_path, ship_package
+from monthgrid.config import scratch_path, ship_package
 from monthgrid.sources import xlsx
 
 ENTRY_SCHEMA = "path string, n_bytes long, is_folder boolean"
@@ -54,20 +55,21 @@ def list_files(spark: SparkSession, folder: str, suffix: str = ".xlsx") -> DataF
             return reduce(DataFrame.unionByName, files)
 
 
-def _contents(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _contents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The files one by one, so that a task never holds more than one."""
     system, root = _open(folder)
     for batch in batches:
-        for path, source in zip(batch["path"], batch["source"], strict=True):
+        for n, path in enumerate(batch.column("path").to_pylist()):
             with system.open_input_stream(f"{root.rstrip('/')}/{path}") as file:
-                yield pd.DataFrame({"source": [source], "landed_at": [pd.NaT], "content": [file.read()]})
+                columns = [batch.column("source").slice(n, 1), pa.nulls(1, pa.timestamp("us", "UTC")), pa.array([file.read()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["source", "landed_at", "content"])
 
 
-def _decoded(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decoded(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return xlsx.decode_batches(_contents(folder, batches))
 
 
 def decode_files(files: DataFrame, folder: str) -> DataFrame:
     """Grid rows and a status row for each of the ``files`` (``path``, ``source``), as ``xlsx.decode_workbooks`` gives them."""
-    spread = files.select("path", "source").repartition(default_parallelism(files.sparkSession) * 2, "path")
-    return spread.mapInPandas(partial(_decoded, folder), xlsx.DECODED_SCHEMA)
+    tasks = xlsx.decoding_tasks(files.sparkSession, files.count())
+    return files.select("path", "source").repartition(tasks, "path").mapInArrow(partial(_decoded, folder), xlsx.DECODED_SCHEMA)
