@@ -8,10 +8,12 @@ import io
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from monthgrid.config import tune_session
 from monthgrid.plans import archive, dashboard, exports, models, profiling, streams, uploads
 
-PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
+PYTHON_NODES = ("MapInPandas", "MapInArrow", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
 
 
 def plan_text(df) -> str:
@@ -75,3 +77,17 @@ def test_classification_shuffles_the_rows_once(spark, sf0001):
     # summary is aggregated map-side before its own small exchange.
     assert plan.count("REPARTITION_BY_COL") == 1
     assert "BroadcastExchange" in plan
+
+
+def test_a_table_that_compresses_well_is_not_taken_for_small(spark, tmp_path):
+    tune_session(spark)
+    path = tmp_path / "rows"
+    spark.range(50_000, numPartitions=1).write.parquet(str(path))
+    size, usual = sum(f.stat().st_size for f in path.glob("*.parquet")), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    rows = spark.read.parquet(str(path))
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(2 * size))
+        plan = rows.join(rows.withColumnRenamed("id", "other"), F.col("id") == F.col("other"))._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
