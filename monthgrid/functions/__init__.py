@@ -2,11 +2,11 @@
 
 from monthgrid.functions.calendar import MONTH_NAMES, month_name, month_start
 from monthgrid.functions.numbers import format_count, format_decimal, parse_cell
-from monthgrid.functions.text import WHITESPACE_CLASS, base_name, composed, strip_unicode
+from monthgrid.functions.text import WHITESPACE, base_name, composed, strip_unicode
 
 __all__ = [
     "MONTH_NAMES",
-    "WHITESPACE_CLASS",
+    "WHITESPACE",
     "base_name",
     "composed",
     "format_count",
