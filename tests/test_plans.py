@@ -91,3 +91,13 @@ def test_a_table_that_compresses_well_is_not_taken_for_small(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+
+
+def test_rows_are_not_sorted_to_be_written_by_year(spark, tmp_path):
+    tune_session(spark)
+    spark.sql(f"CREATE TABLE by_year (value LONG, year INT) USING parquet PARTITIONED BY (year) LOCATION '{tmp_path}/by_year'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO by_year SELECT id, CAST(id % 8 AS INT) FROM range(100)").first()[0]
+    finally:
+        spark.sql("DROP TABLE by_year")
+    assert "Sort" not in plan
