@@ -230,7 +230,9 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     Sequences are filled from offset 0 without gaps.
     """
-    numbered = settled(pieces.mapInArrow(partial(_numbered, capacity), f"{PIECE}, part int, nth long"), "pieces")
+    # Stored before they are numbered: in one go, every task would need two workers, each with a tokenizer.
+    pieces = settled(pieces, "pieces")
+    numbered = settled(pieces.mapInArrow(partial(_numbered, capacity), f"{PIECE}, part int, nth long"), "numbered")
     # Pieces are numbered by length: within their partition, and after those of the partitions before it.
     by_part = numbered.groupBy("part", "length").count()
     before = F.coalesce(F.sum("count").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
