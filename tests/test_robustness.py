@@ -7,7 +7,9 @@ import glob
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from monthgrid.config import tune_session
 from monthgrid.operators import stats
 from monthgrid.operators.models import MONTH_COLS, cluster_profiles
 from monthgrid.plans import archive, dashboard, exports, uploads
@@ -70,3 +72,13 @@ def test_dashboard_for_years(spark, sf0001):
     assert all(r.value is None or r.value == r.value for r in found)
     volumes = {(r.item, r.year): r.value for r in found if r.figure == "volume_by_area_year"}
     assert volumes == {(r.area, r.year): r.volume for r in dashboard.volume_by_area_year(spark, sf0001, years=(2023, 2024)).collect()}
+
+
+def test_large_shuffles_are_divided_whatever_the_usual_number_of_parts(spark):
+    """Else a task would hold more rows the larger the tables are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    for size in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    groups = tune_session(session).range(200_000).groupBy(F.xxhash64("id").alias("key")).count()
+    assert groups.select(F.spark_partition_id().alias("part")).distinct().count() > 20
