@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from monthgrid.config import tune_session
 from monthgrid.plans import archive, dashboard, exports, models, profiling, streams, uploads
+from monthgrid.sources.tables import Tables
 
 PYTHON_NODES = ("MapInPandas", "MapInArrow", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -70,8 +71,6 @@ def test_flow_filter_and_pruned_columns(spark, sf0001):
 
 
 def test_classification_shuffles_the_rows_once(spark, sf0001):
-    from monthgrid.sources.tables import Tables
-
     plan = plan_text(archive.build_classified_rows(Tables(spark, sf0001)))
     # The full rows (with their cells) cross the network once; the block
     # summary is aggregated map-side before its own small exchange.
@@ -101,3 +100,15 @@ def test_rows_are_not_sorted_to_be_written_by_year(spark, tmp_path):
     finally:
         spark.sql("DROP TABLE by_year")
     assert "Sort" not in plan
+
+
+def test_rows_are_dealt_by_year_before_each_becomes_twelve(spark, sf0001):
+    t = Tables(spark, sf0001)
+    obs = archive.build_observations(archive.classified_rows(spark, sf0001), t.manifest, t.catalog)
+    plan = obs._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("RebalancePartitions")
+
+
+def test_exports_sort_without_columns_that_follow_from_others(spark, sf0001):
+    plan = exports.canonical_order(archive.observation_table(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "month_name" not in plan[plan.index("Sort"):].split("Relation")[0]
