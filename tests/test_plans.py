@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthgrid.config import tune_session
+from monthgrid.operators import quality as Q
 from monthgrid.plans import archive, dashboard, exports, models, profiling, streams, uploads
 from monthgrid.sources.tables import Tables
 
@@ -109,6 +110,11 @@ def test_rows_are_dealt_by_year_before_each_becomes_twelve(spark, sf0001):
     assert 0 < plan.index("Generate") < plan.index("RebalancePartitions")
 
 
+def test_conflicts_move_the_observations_once(spark, sf0001):
+    plan = plan_text(Q.conflicting_reports(archive.observation_table(spark, sf0001)))
+    assert plan.count("hashpartitioning") == 1
+
+
 def test_exports_sort_without_columns_that_follow_from_others(spark, sf0001):
     plan = exports.canonical_order(archive.observation_table(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert "month_name" not in plan[plan.index("Sort"):].split("Relation")[0]
