@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthgrid.operators.metrics import flows
@@ -78,36 +78,38 @@ def impute_months(obs: DataFrame, sites: DataFrame) -> DataFrame:
     and index is the month's mean ratio to the level over the sites of the same
     region (else over all sites) for that indicator.  Filled values are kept.
 
-    Levels and indices come from sums per site and month; only observations
-    without a value are joined to them.
+    Each site, indicator and year gets its twelve estimates from sums; only observations
+    without a value are joined to them, once.
     """
     # A NULL region is its own group; a sentinel key makes that a plain equi-join.
     region_key = F.coalesce(F.max("region"), F.lit("\u0000"))
     regions = sites.groupBy("site_id").agg(region_key.alias("_rk"))
-    monthly = obs.groupBy("site_id", "indicator", "year", "month").agg(
-        F.sum(fit_value()).alias("_sum"), F.count(fit_value()).alias("_n")
-    )
-    mean = F.try_divide(F.sum("_sum"), F.sum("_n"))
-    by_year = monthly.groupBy("site_id", "indicator", "year").agg(mean.alias("_lvl_y"))
-    by_site = monthly.groupBy("site_id", "indicator").agg(mean.alias("_lvl_all"))
-    ratios = (
-        monthly.join(by_year, ["site_id", "indicator", "year"]).where((F.col("_n") > 0) & (F.col("_lvl_y") != 0))
-        .groupBy("site_id", "indicator", "month")
-        .agg(F.sum(F.col("_sum") / F.col("_lvl_y")).alias("_sum"), F.sum("_n").alias("_n"))
-        .join(regions, "site_id", "left").fillna("\u0000", "_rk")
-    )
-    idx_region = ratios.groupBy("_rk", "indicator", "month").agg(mean.alias("_idx_r"))
-    idx_all = ratios.groupBy("indicator", "month").agg(mean.alias("_idx_a"))
-    level = F.coalesce(F.col("_lvl_y"), F.col("_lvl_all"))
-    index = F.coalesce(F.col("_idx_r"), F.col("_idx_a"), F.lit(1.0))
-    missing = (
-        obs.where("value is null")
-        .join(regions, "site_id", "left").fillna("\u0000", "_rk")
-        .join(by_year, ["site_id", "indicator", "year"], "left")
-        .join(by_site, ["site_id", "indicator"], "left")
-        .join(idx_region, ["_rk", "indicator", "month"], "left")
-        .join(idx_all, ["indicator", "month"], "left")
-        .select(*obs.columns, (level * index).alias("estimate"))
+
+    def sums(value: Column) -> list[Column]:
+        return [F.sum(value).alias("_sum"), F.count(value).alias("_n")]
+
+    months = [F.struct(F.lit(m).alias("month"), *sums(F.when(F.col("month") == m, fit_value()))) for m in range(1, 13)]
+    yearly = obs.groupBy("site_id", "indicator", "year").agg(*sums(fit_value()), F.array(*months).alias("_months"))
+    yearly = yearly.join(regions, "site_id", "left").fillna("\u0000", "_rk")
+    own = F.when(F.col("year").isNotNull(), F.try_divide("_sum", "_n"))
+    every_year = Window.partitionBy("site_id", "indicator")
+    level = F.coalesce(own, F.try_divide(F.sum("_sum").over(every_year), F.sum("_n").over(every_year)))
+
+    months = yearly.where("site_id is not null").select("_rk", "indicator", own.alias("_own"), F.inline("_months")).where("_n > 0 and _own <> 0")
+    ratios = months.groupBy("_rk", "indicator", "month").agg(F.sum(F.col("_sum") / F.col("_own")).alias("_sum"), F.sum("_n").alias("_n"))
+
+    def index(name: str, *by: str) -> DataFrame:
+        """The index of each month, as a map."""
+        means = ratios.groupBy(*by, "month").agg(F.try_divide(F.sum("_sum"), F.sum("_n")).alias("_idx"))
+        return means.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("month", "_idx"))).alias(name))
+
+    levels = yearly.select("site_id", "indicator", "year", "_rk", level.alias("_level"))
+    levels = levels.join(index("_of_region", "_rk", "indicator"), ["_rk", "indicator"], "left").join(index("_of_all", "indicator"), "indicator", "left")
+    estimates = F.array(*[F.col("_level") * F.coalesce(F.col("_of_region")[m], F.col("_of_all")[m], F.lit(1.0)) for m in range(1, 13)])
+    levels = levels.select(F.col("site_id").alias("_site"), F.col("indicator").alias("_code"), F.col("year").alias("_year"), estimates.alias("_estimates"))
+    same = (F.col("site_id") == F.col("_site")) & (F.col("indicator") == F.col("_code")) & F.col("year").eqNullSafe(F.col("_year"))
+    missing = obs.where("value is null").join(levels, same, "left").select(
+        *obs.columns, F.get("_estimates", F.col("month") - 1).alias("estimate")
     )
     filled = obs.where("value is not null").withColumn("estimate", F.lit(None).cast("double"))
     estimate = F.col("estimate")

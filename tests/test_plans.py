@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import inspect
 import io
+import re
 
 import pytest
 from pyspark.sql import DataFrame
@@ -118,3 +119,18 @@ def test_conflicts_move_the_observations_once(spark, sf0001):
 def test_exports_sort_without_columns_that_follow_from_others(spark, sf0001):
     plan = exports.canonical_order(archive.observation_table(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert "month_name" not in plan[plan.index("Sort"):].split("Relation")[0]
+
+
+def moved_columns(df) -> list[str]:
+    """The columns that each shuffle of a plan moves."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(df))
+
+
+def test_imputing_moves_observations_once(spark, sf0001):
+    limit, usual = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set(limit, "-1")  # as with tables too large to send to every task
+        moved = moved_columns(models.impute_missing_months(spark, sf0001))
+    finally:
+        spark.conf.set(limit, usual)
+    assert sum("source#" in columns for columns in moved) == 1
