@@ -134,3 +134,8 @@ def test_imputing_moves_observations_once(spark, sf0001):
     finally:
         spark.conf.set(limit, usual)
     assert sum("source#" in columns for columns in moved) == 1
+
+
+def test_rolling_totals_move_years_not_months(spark, sf0001):
+    moved = moved_columns(dashboard.rolling_twelve_month_volume(spark, sf0001))
+    assert moved and not any("period#" in columns for columns in moved)
