@@ -139,3 +139,9 @@ def test_imputing_moves_observations_once(spark, sf0001):
 def test_rolling_totals_move_years_not_months(spark, sf0001):
     moved = moved_columns(dashboard.rolling_twelve_month_volume(spark, sf0001))
     assert moved and not any("period#" in columns for columns in moved)
+
+
+def test_tasks_read_a_few_files_however_many_there_are(spark, tmp_path):
+    tune_session(spark)
+    spark.range(40, numPartitions=40).write.parquet(str(tmp_path / "rows"))
+    assert spark.read.parquet(str(tmp_path / "rows")).rdd.getNumPartitions() >= 20
